@@ -47,36 +47,39 @@ def training_answers(annotations: DataFrame, answer_rows: DataFrame) -> DataFram
 
 
 def fit_tag_model(training: DataFrame):
-    """Multinomial naive Bayes over hashed answer words, fitted with Spark ML."""
+    """Multinomial naive Bayes over hashed answer words, fitted with Spark ML.
+
+    Returns a function that scores a DataFrame of (reference, question,
+    answer) rows with a suggested tag and its probability.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+    from pyspark.ml.functions import vector_to_array
 
-    indexer = StringIndexer(inputCol="tag", outputCol="label", handleInvalid="skip")
-    tokenizer = RegexTokenizer(inputCol="answer", outputCol="_words", pattern=TOKEN_PATTERN)
-    hashing = HashingTF(inputCol="_words", outputCol="features", numFeatures=TAG_MODEL_FEATURES)
-    bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial")
-    fitted = Pipeline(stages=[indexer, tokenizer, hashing, bayes]).fit(training)
-    labels = fitted.stages[0].labels
-    back = IndexToString(inputCol="prediction", outputCol="suggested_tag", labels=labels)
-    return fitted, back
-
+    labels = StringIndexer(inputCol="tag", outputCol="label", handleInvalid="skip").fit(training)
+    featurize = Pipeline(stages=[
+        RegexTokenizer(inputCol="answer", outputCol="_words", pattern=TOKEN_PATTERN),
+        HashingTF(inputCol="_words", outputCol="features", numFeatures=TAG_MODEL_FEATURES),
+    ]).fit(training)
+    bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0,
+                       modelType="multinomial").fit(featurize.transform(labels.transform(training)))
+    back = IndexToString(inputCol="prediction", outputCol="suggested_tag", labels=labels.labels)
 
-def suggest_tags(fitted, back, rows: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
+    def score(rows: DataFrame) -> DataFrame:
+        scored = back.transform(bayes.transform(featurize.transform(rows)))
+        keep = [c for c in rows.columns if c != "answer"]
+        return scored.select(*keep, "suggested_tag",
+                             F.array_max(vector_to_array("probability")).alias("confidence"))
 
-    scored = back.transform(fitted.transform(rows))
-    return scored.select(
-        "reference", "question", "suggested_tag",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-        *[c for c in ("tag",) if c in rows.columns])
+    return score
 
 
 def tag_suggestions(annotations: DataFrame, contributions: DataFrame) -> DataFrame:
     """Suggested tag for every answer that no annotator tagged."""
     answer_rows = answers(contributions)
     training = training_answers(annotations, answer_rows)
-    fitted, back = fit_tag_model(training)
+    score = fit_tag_model(training)
     annotated = annotations.select(F.col("ref").alias("reference"), "question").distinct()
     untagged = answer_rows.join(annotated, ["reference", "question"], "left_anti")
-    return suggest_tags(fitted, back, untagged)
+    return score(untagged)
