@@ -13,16 +13,22 @@ MAX_DOCUMENT_CHARS = 50_000
 DRAWN_THEMES = text.THEMES
 
 
+# Fields that break ties between versions with equal update time and answer
+# count, before a hash of the whole row settles exact ties.
+TIE_BREAK = ("reference", "id", "published_at", "title", "author_zip_code")
+
+
 def version_order(df: DataFrame) -> Column:
     """Order of competing versions of one document, greatest wins.
 
     Greatest ``updated_at`` (text, NULL lowest), then the longest answer list,
-    then a hash of the whole row so that the choice never depends on the
-    partitioning.
+    then the tie-break fields and a hash of the whole row, so that the choice
+    never depends on the partitioning.
     """
     return F.struct(
         F.col("updated_at").alias("_updated_at"),
         F.size("responses").alias("_answers"),
+        *[F.col(c).alias(f"_{c}") for c in TIE_BREAK],
         F.xxhash64(*[F.col(c) for c in df.columns]).alias("_row_hash"),
     )
 
