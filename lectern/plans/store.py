@@ -20,15 +20,17 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header CSV with quotes doubled inside quoted fields."""
+    """Header CSV with quotes doubled inside quoted fields; spaces are kept."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("emptyValue", "").csv(path))
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a header CSV with an explicit schema; codes stay text."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", True).csv(path))
+            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def append_ledger(picks: DataFrame, path: str, run_id: str) -> None:
@@ -58,8 +60,13 @@ def write_packs(packs: DataFrame, path: str) -> None:
 
 
 def read_packs(spark: SparkSession, path: str) -> DataFrame:
-    """Stored packs; the explicit schema keeps keys such as ``01`` as text."""
-    return spark.read.schema(f"pack string, {PACK_PARTITION} string").text(path)
+    """Stored packs, one row per recipient file.
+
+    The explicit schema keeps keys such as ``01`` as text.
+    """
+    stored = spark.read.schema(f"pack string, {PACK_PARTITION} string").text(path, wholetext=True)
+    # The text writer ends every document with one line separator.
+    return stored.withColumn("pack", F.regexp_replace("pack", "\n\\z", ""))
 
 
 def finished_pack_keys(spark: SparkSession, path: str) -> DataFrame:
