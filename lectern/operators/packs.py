@@ -65,8 +65,8 @@ def covers(slugs: DataFrame, looked_up: DataFrame, areas: DataFrame, names: Data
     """
     reps = (slugs.select("slug").join(looked_up, "slug", "left")
             .select(F.col("slug").alias("recipient"), F.lit("representative").alias("kind"),
-                    F.when(F.col("sexe") == "M", F.lit(MALE_FORM)).when(F.col("sexe").isNotNull(),
-                                                                        F.lit(FEMALE_FORM)).alias("form"),
+                    F.when(F.col("dep").isNull(), F.lit(None).cast("string"))
+                    .when(F.col("sexe") == "M", F.lit(MALE_FORM)).otherwise(F.lit(FEMALE_FORM)).alias("form"),
                     F.concat(F.col("prenom"), F.lit(" "), F.col("nom")).alias("name"),
                     F.lit(None).cast("string").alias("communes")))
     kind = codes.key_kind(F.col("area"))
