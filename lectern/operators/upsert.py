@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.json import CONTRIBUTION_COLUMNS
+from lectern.operators.contributions import TIE_BREAK
 from lectern.sources import feed as feed_source
 
 CONTRIBUTION_SCHEMA = (
@@ -30,15 +31,20 @@ def feed_as_contributions(docs: DataFrame) -> DataFrame:
 
 
 def _priority(is_feed: bool) -> Column:
-    if is_feed:
-        return F.struct(F.col("updated_at").alias("u"), F.lit(1).alias("f"),
-                        F.col("received_at").alias("r"), F.col("file_name").alias("fn"),
-                        F.col("line_no").alias("ln"), F.col("position").alias("p"),
-                        F.lit(None).cast("int").alias("n"))
-    return F.struct(F.col("updated_at").alias("u"), F.lit(0).alias("f"),
-                    F.lit(None).cast("timestamp").alias("r"), F.lit(None).cast("string").alias("fn"),
-                    F.lit(None).cast("bigint").alias("ln"), F.lit(None).cast("int").alias("p"),
-                    F.size("responses").alias("n"))
+    """Version order of one candidate; the greatest wins.
+
+    Stored rows tie-break like ``latest_versions``: answer count, then the
+    shared tie-break fields.
+    """
+    feed_fields = [(F.col("received_at"), "r"), (F.col("file_name"), "fn"),
+                   (F.col("line_no"), "ln"), (F.col("position"), "p")]
+    stored_fields = [(F.size("responses"), "n")] + [(F.col(c), f"t_{c}") for c in TIE_BREAK]
+    null_feed = [(F.lit(None).cast(t), n) for t, n in
+                 (("timestamp", "r"), ("string", "fn"), ("bigint", "ln"), ("int", "p"))]
+    null_stored = [(F.lit(None).cast("int"), "n")] + [(F.lit(None).cast("string"), f"t_{c}") for c in TIE_BREAK]
+    fields = (feed_fields + null_stored) if is_feed else (null_feed + stored_fields)
+    return F.struct(F.col("updated_at").alias("u"), F.lit(1 if is_feed else 0).alias("f"),
+                    *[col.alias(name) for col, name in fields])
 
 
 def merge_documents(stored: DataFrame, feed_docs: DataFrame) -> DataFrame:
