@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions import codes
 from lectern.operators import contributions as contrib_ops
-from lectern.operators import geography, ledger as ledger_ops, packs, recipients, sampling
-from lectern.plans import inputs, reports, store
+from lectern.operators import ledger as ledger_ops, packs, recipients, sampling
+from lectern.plans import inputs, reports, selection, store
 from lectern.session import materialize
 
 
@@ -84,14 +83,33 @@ def area_reading_packs(spark: SparkSession, base: str, quota: int = sampling.QUO
     return _packs_for(spark, base, materialize(held), cover, None)
 
 
-def write_reading_packs(spark: SparkSession, base: str, pack_dir: str, quota: int = sampling.QUOTA,
-                        seed: int | str = sampling.DEFAULT_SEED) -> None:
+def recorded_packs(spark: SparkSession, base: str, ledger_path: str) -> DataFrame:
+    """Packs of every recipient from the ledger as recorded, without new draws."""
+    ledger = selection.full_ledger(spark, base, ledger_path)
+    contributions = inputs.contributions(spark, base)
+    held = ledger_ops.holdings(ledger, contributions).select("nom", "prenom", "reference")
+    slugs = reports.recipient_list(spark, base)
+    reps = held.join(slugs, ["nom", "prenom"]).select(F.col("slug").alias("recipient"), "reference")
+    areas = (held.filter(F.col("prenom") == ledger_ops.AREA_FIRST_NAME)
+             .select(F.col("nom").alias("recipient"), "reference"))
+    covers = render_covers(spark, base)
+    statistics = packs.statistics_text(render_participation(spark, base), slugs)
+    return _packs_for(spark, base, materialize(reps.unionByName(areas)), covers, statistics)
+
+
+def write_reading_packs(spark: SparkSession, base: str, pack_dir: str, ledger_path: str | None = None,
+                        quota: int = sampling.QUOTA, seed: int | str = sampling.DEFAULT_SEED) -> None:
     """Write every pending pack, compressed, one folder per recipient.
 
+    With ``ledger_path`` the packs follow the recorded selection runs;
+    without it every recipient's missing contributions are drawn first.
     Recipients whose folder already exists are skipped, so a restart after a
     stop writes only the missing packs.
     """
     pending = pending_recipients(spark, base, pack_dir).select(F.col("key").alias("recipient"))
-    every = (representative_reading_packs(spark, base, quota, seed)
-             .unionByName(area_reading_packs(spark, base, quota, seed)))
+    if ledger_path is not None:
+        every = recorded_packs(spark, base, ledger_path)
+    else:
+        every = (representative_reading_packs(spark, base, quota, seed)
+                 .unionByName(area_reading_packs(spark, base, quota, seed)))
     store.write_packs(every.join(pending, "recipient", "left_semi"), pack_dir)

@@ -79,17 +79,26 @@ def top_up_selection_rerun(spark: SparkSession, base: str, run_id: str = DEFAULT
                            inputs.ledger(spark, base), run_id, quota, seed)
 
 
+def full_ledger(spark: SparkSession, base: str, ledger_path: str | None,
+                exclude_run: str | None = None) -> DataFrame:
+    """The stored ledger of earlier runs plus the runs recorded at ``ledger_path``."""
+    stored = inputs.ledger(spark, base).select("reference", "nom", "prenom", "run_id")
+    if ledger_path is None:
+        return stored
+    return stored.unionByName(store.read_ledger(spark, ledger_path, exclude_run))
+
+
 def record_selection(spark: SparkSession, base: str, ledger_path: str, run_id: str,
                      quota: int = sampling.QUOTA, seed: int | str = sampling.DEFAULT_SEED) -> DataFrame:
-    """Draw for every recipient against the ledger stored at ``ledger_path``
-    and append the new picks under ``run_id``.
+    """Draw for every recipient against the full ledger and append the new
+    picks under ``run_id`` at ``ledger_path``.
 
     The ledger is read without this run's own rows, so a retried or resumed
     run draws the same picks again and its write replaces its earlier partial
     output.  Representatives are drawn first, then areas.  Returns the new
     picks with their tier.
     """
-    ledger = store.read_ledger(spark, ledger_path, exclude_run=run_id)
+    ledger = materialize(full_ledger(spark, base, ledger_path, exclude_run=run_id))
     contributions = inputs.contributions(spark, base)
     reps = sampling.representative_selection(contributions, inputs.bridge(spark, base),
                                              inputs.representatives(spark, base), ledger, quota, seed)

@@ -40,8 +40,19 @@ def append_ledger(picks: DataFrame, path: str, run_id: str) -> None:
      .partitionBy(RUN_PARTITION).parquet(path))
 
 
+LEDGER_SCHEMA = "reference string, nom string, prenom string, run_id string"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def read_ledger(spark: SparkSession, path: str, exclude_run: str | None = None) -> DataFrame:
-    ledger = spark.read.schema("reference string, nom string, prenom string, run_id string").parquet(path)
+    """Recorded runs under ``path``; empty before the first run."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path)
     if exclude_run is not None:
         ledger = ledger.filter(F.col(RUN_PARTITION) != exclude_run)
     return ledger
@@ -71,8 +82,6 @@ def read_packs(spark: SparkSession, path: str) -> DataFrame:
 
 def finished_pack_keys(spark: SparkSession, path: str) -> DataFrame:
     """Keys whose pack folder exists; empty when nothing was written yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "key string")
     return read_packs(spark, path).select(F.col(PACK_PARTITION).alias("key")).distinct()

@@ -59,3 +59,23 @@ def test_packs_written_once_and_pending_empties(spark, sf01):
     assert stored.count() == 5
     original = {r.recipient: r.pack for r in some.collect()}
     assert {r.recipient: r.pack for r in stored.collect()} == original
+
+
+def test_recorded_selection_retry_and_rerun(spark, sf01):
+    from lectern.plans import selection
+
+    ledger_path = f"{fresh_dir()}/ledger"
+    first = sorted(tuple(r) for r in selection.record_selection(spark, sf01, ledger_path, "run-a").collect())
+    retried = sorted(tuple(r) for r in selection.record_selection(spark, sf01, ledger_path, "run-a").collect())
+    assert first == retried
+    recorded = store.read_ledger(spark, ledger_path)
+    assert recorded.count() == len(first)
+    assert recorded.select("nom", "prenom", "reference").distinct().count() == len(first)
+    again = selection.record_selection(spark, sf01, ledger_path, "run-b").collect()
+    held = {(r.nom, r.prenom, r.reference) for r in recorded.collect()}
+    assert not any((r.nom, r.prenom, r.reference) in held for r in again)
+    # Nothing changed since the first run, so the pools that ran short then are still short.
+    assert again == []
+    pack_dir = f"{fresh_dir()}/packs"
+    packs.write_reading_packs(spark, sf01, pack_dir, ledger_path)
+    assert packs.pending_recipients(spark, sf01, pack_dir).count() == 0
