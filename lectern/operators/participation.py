@@ -107,6 +107,17 @@ def department_participation(contributions: DataFrame, bridge_rows: DataFrame) -
                  F.count_distinct("circo").alias("districts")))
 
 
+def department_theme_participation(contributions: DataFrame, bridge_rows: DataFrame) -> DataFrame:
+    """Distinct authors and contributions per department and theme."""
+    links = bridge_rows.select("dep", "code_postal").distinct()
+    rows = contributions.select("author_id", "id", "author_zip_code",
+                                text.theme_of(F.col("reference")).alias("theme"))
+    return (_attributed(rows, links)
+            .groupBy("dep", "theme")
+            .agg(F.count_distinct("author_id").alias("authors"),
+                 F.count_distinct("id").alias("contribs")))
+
+
 def postal_code_fanout(contributions: DataFrame, bridge_rows: DataFrame) -> DataFrame:
     per_code = (bridge_rows.groupBy("code_postal")
                 .agg(F.count_distinct("dep", "circo").alias("districts"),

@@ -107,6 +107,7 @@ def representative_selection(contributions: DataFrame, bridge_rows: DataFrame,
                              representatives: DataFrame, ledger: DataFrame,
                              quota: int = QUOTA, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """New picks of every representative: local, then abroad, then national."""
+    bridge_rows = materialize(bridge_rows.select("nom", "prenom", "code_postal"))
     eligible_refs = materialize(
         contrib_ops.eligible(contributions).select("reference", "theme", "author_zip_code"))
     names = participation.representative_names(representatives)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lectern.functions.identity import DEFAULT_EMAIL_DOMAIN
 from lectern.operators import annotations as annotation_ops
@@ -100,6 +99,11 @@ def department_participation(spark: SparkSession, base: str) -> DataFrame:
     return participation.department_participation(inputs.contributions(spark, base), inputs.bridge(spark, base))
 
 
+def theme_participation_by_department(spark: SparkSession, base: str) -> DataFrame:
+    return participation.department_theme_participation(inputs.contributions(spark, base),
+                                                        inputs.bridge(spark, base))
+
+
 def postal_code_district_fanout(spark: SparkSession, base: str) -> DataFrame:
     return participation.postal_code_fanout(inputs.contributions(spark, base), inputs.bridge(spark, base))
 

@@ -69,13 +69,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    Without a configured shared folder the DataFrame is persisted instead and
-    keeps its lineage; every job here is deterministic, so a lost partition
-    is recomputed to the same rows.
+    The rows are persisted while the checkpoint is written, so the plan runs
+    once rather than once to count and again to write.  Without a configured
+    shared folder the DataFrame stays persisted instead and keeps its lineage;
+    every job here is deterministic, so a lost partition is recomputed to the
+    same rows.
     """
-    if configured_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not configured_dir(df.sparkSession):
+        return cached
+    checkpointed = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return checkpointed
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

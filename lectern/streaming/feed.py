@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern.functions.json import CONTRIBUTION_COLUMNS
-from lectern.operators import geography, upsert
+from lectern.operators import upsert
 from lectern.session import materialize
 from lectern.sources import feed as feed_source
 
