@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions import text
 from lectern.operators import contributions as contrib_ops
+from lectern.operators.ledger import existing_references
 
 # Size of the hashed vocabulary of the tag model.
 TAG_MODEL_FEATURES = 1 << 16
@@ -20,7 +21,8 @@ def annotation_table(annotations: DataFrame) -> DataFrame:
 
 
 def tag_summary(annotations: DataFrame, contributions: DataFrame) -> DataFrame:
-    refs = contributions.select(F.col("reference").alias("_ref")).distinct()
+    wanted = annotations.select(F.col("ref").alias("reference"))
+    refs = existing_references(contributions, wanted).select(F.col("reference").alias("_ref"))
     flagged = annotations.join(refs, F.col("ref") == F.col("_ref"), "left")
     return (flagged.groupBy("theme", "tag")
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -31,13 +33,20 @@ def tag_summary(annotations: DataFrame, contributions: DataFrame) -> DataFrame:
 
 
 def answers(contributions: DataFrame) -> DataFrame:
-    """Every answer holding text of the latest version of each document."""
+    """Every answer holding text of the latest version of each document.
+
+    ``features`` is the text the tag model reads: a theme marker, the
+    question and the answer, since tags follow the theme and the question as
+    much as the words of the answer.
+    """
     latest = contrib_ops.latest_by(contributions, "id", {"reference": F.col("reference"),
                                                          "responses": F.col("responses")})
-    return (latest.select("reference", F.explode("responses").alias("r"))
+    rows = (latest.select("reference", F.explode("responses").alias("r"))
             .select("reference", F.col("r.question_title").alias("question"),
                     F.col("r.formatted_value").alias("answer"))
             .filter(text.has_text(F.col("answer")) & F.col("question").isNotNull()))
+    marker = F.concat(F.lit("theme"), text.theme_of(F.col("reference")))
+    return rows.withColumn("features_text", F.concat_ws(" ", marker, F.col("question"), F.col("answer")))
 
 
 def training_answers(annotations: DataFrame, answer_rows: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def fit_tag_model(training: DataFrame):
 
     labels = StringIndexer(inputCol="tag", outputCol="label", handleInvalid="skip").fit(training)
     featurize = Pipeline(stages=[
-        RegexTokenizer(inputCol="answer", outputCol="_words", pattern=TOKEN_PATTERN),
+        RegexTokenizer(inputCol="features_text", outputCol="_words", pattern=TOKEN_PATTERN),
         HashingTF(inputCol="_words", outputCol="features", numFeatures=TAG_MODEL_FEATURES),
     ]).fit(training)
     bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0,
@@ -68,7 +77,7 @@ def fit_tag_model(training: DataFrame):
 
     def score(rows: DataFrame) -> DataFrame:
         scored = back.transform(bayes.transform(featurize.transform(rows)))
-        keep = [c for c in rows.columns if c != "answer"]
+        keep = [c for c in rows.columns if c not in ("answer", "features_text")]
         return scored.select(*keep, "suggested_tag",
                              F.array_max(vector_to_array("probability")).alias("confidence"))
 

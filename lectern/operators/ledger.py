@@ -10,19 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions import codes, text
+from lectern.session import bounded_broadcast
 
 QUOTA = 25
 AREA_FIRST_NAME = ""
 
 
-def existing_references(contributions: DataFrame) -> DataFrame:
-    return contributions.select("reference").distinct()
+def existing_references(contributions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The references of ``wanted`` that exist in contributions.
+
+    The wanted side (ledger or annotation references) is bounded by the
+    recipients or annotators, so it is broadcast after a size check and the
+    contributions are filtered map-side; only matching references shuffle.
+    """
+    refs = wanted.select("reference").distinct()
+    return (contributions.select("reference")
+            .join(bounded_broadcast(refs), "reference", "left_semi").distinct())
 
 
 def holdings(ledger: DataFrame, contributions: DataFrame) -> DataFrame:
     """Distinct (recipient, reference) of the ledger whose reference still exists."""
     return (ledger.select("nom", "prenom", "reference").distinct()
-            .join(existing_references(contributions), "reference", "left_semi")
+            .join(existing_references(contributions, ledger), "reference", "left_semi")
             .withColumn("theme", text.theme_of(F.col("reference"))))
 
 
@@ -81,7 +90,7 @@ def pool_exhaustion(spark: SparkSession, eligible_refs: DataFrame, ledger: DataF
 
 
 def run_summary(ledger: DataFrame, contributions: DataFrame) -> DataFrame:
-    existing = existing_references(contributions).withColumn("_exists", F.lit(True))
+    existing = existing_references(contributions, ledger).withColumn("_exists", F.lit(True))
     rows = ledger.join(existing, "reference", "left")
     return (rows.groupBy("run_id")
             .agg(F.count(F.lit(1)).alias("rows"),
