@@ -62,3 +62,8 @@ def spark_rows(df) -> list:
 
 def duck_rows(con, sql) -> list:
     return sorted((normalize(tuple(r)) for r in con.sql(sql).fetchall()), key=repr)
+
+
+@pytest.fixture(scope="session")
+def sf1() -> str:
+    return f"{data_root()}/sf0.1"
