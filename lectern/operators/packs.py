@@ -56,17 +56,21 @@ def render_documents(documents: DataFrame) -> DataFrame:
         F.concat(heading, F.lit("\\textit{"), facts, F.lit("}\n\n"), body, F.lit("\n")).alias("block"))
 
 
-def covers(slugs: DataFrame, looked_up: DataFrame, areas: DataFrame, names: DataFrame,
+def covers(slugs: DataFrame, representatives: DataFrame, areas: DataFrame, names: DataFrame,
            labels: DataFrame) -> DataFrame:
     """Cover fields of every pack.
 
-    ``looked_up`` is the slug lookup (slug, nom, prenom, sexe); ``names`` the
-    commune names per postal code; ``labels`` the department labels.
+    ``slugs`` is the recipient list (slug, nom, prenom); a representative's
+    cover uses the first representatives row with that name by (department,
+    district).  ``names`` holds the commune names per postal code and
+    ``labels`` the department labels.
     """
-    reps = (slugs.select("slug").join(looked_up, "slug", "left")
+    first = (representatives.groupBy("nom", "prenom")
+             .agg(F.min(F.struct("code_dpt", "code_circ", "sexe")).alias("row")))
+    reps = (slugs.select("slug", "nom", "prenom").join(first, ["nom", "prenom"], "left")
             .select(F.col("slug").alias("recipient"), F.lit("representative").alias("kind"),
-                    F.when(F.col("dep").isNull(), F.lit(None).cast("string"))
-                    .when(F.col("sexe") == "M", F.lit(MALE_FORM)).otherwise(F.lit(FEMALE_FORM)).alias("form"),
+                    F.when(F.col("row").isNull(), F.lit(None).cast("string"))
+                    .when(F.col("row.sexe") == "M", F.lit(MALE_FORM)).otherwise(F.lit(FEMALE_FORM)).alias("form"),
                     F.concat(F.col("prenom"), F.lit(" "), F.col("nom")).alias("name"),
                     F.lit(None).cast("string").alias("communes")))
     kind = codes.key_kind(F.col("area"))
@@ -115,6 +119,11 @@ def reading_hours(selection: DataFrame, documents: DataFrame) -> DataFrame:
             .withColumn("hours", F.floor(F.col("minutes") / 60).cast("bigint")))
 
 
+def _of_theme(theme: str):
+    """Element predicate for ``filter``; one argument, so Spark passes the element only."""
+    return lambda item: item["theme"] == F.lit(theme)
+
+
 def assemble(holdings: DataFrame, blocks: DataFrame, cover: DataFrame,
              statistics: DataFrame | None = None, quota: int = ledger_ops.QUOTA) -> DataFrame:
     """One document per recipient: cover, statistics, four chapters, reading time.
@@ -124,7 +133,8 @@ def assemble(holdings: DataFrame, blocks: DataFrame, cover: DataFrame,
     optional (recipient, text) page.  Chapters follow theme order and list
     documents by reference.
     """
-    items = holdings.select("recipient", "reference").distinct().join(blocks, "reference")
+    items = (holdings.select("recipient", "reference").distinct().join(blocks, "reference")
+             .filter(F.col("theme").isin(*text.THEMES)))
     gathered = (items.groupBy("recipient")
                 .agg(F.array_sort(F.collect_list(F.struct("theme", "reference", "block"))).alias("items"),
                      F.sum("minutes").alias("minutes"),
@@ -132,8 +142,8 @@ def assemble(holdings: DataFrame, blocks: DataFrame, cover: DataFrame,
                      *[F.sum(F.when(F.col("theme") == t, 1).otherwise(0)).alias(f"_n{t}")
                        for t in text.THEMES]))
     chapters = [F.concat(F.lit(f"\\chapter{{"), F.lit(text.THEME_LABELS[t]), F.lit("}\n\n"),
-                         F.array_join(F.transform(F.filter("items", lambda i, t=t: i["theme"] == t),
-                                                  lambda i: i["block"]), "\n"))
+                         F.coalesce(F.array_join(F.transform(F.filter("items", _of_theme(t)),
+                                                             lambda i: i["block"]), "\n"), F.lit("")))
                 for t in text.THEMES]
     complete = F.lit(True)
     for t in text.THEMES:
@@ -156,7 +166,7 @@ def assemble(holdings: DataFrame, blocks: DataFrame, cover: DataFrame,
         F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents"),
         hours.alias("hours"),
         F.coalesce(complete, F.lit(False)).alias("complete"),
-        F.concat_ws("\n\n", title, stats_text, *[F.coalesce(c, F.lit("")) for c in chapters], closing)
+        F.concat_ws("\n\n", title, stats_text, *chapters, closing)
         .alias("pack"))
 
 

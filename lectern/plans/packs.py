@@ -19,9 +19,8 @@ def render_contributions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def render_covers(spark: SparkSession, base: str) -> DataFrame:
-    slugs = reports.recipient_list(spark, base)
-    looked_up = recipients.lookup_representatives(slugs, inputs.representatives(spark, base))
-    return packs.covers(slugs, looked_up, inputs.areas(spark, base),
+    return packs.covers(reports.recipient_list(spark, base), inputs.representatives(spark, base),
+                        inputs.areas(spark, base),
                         reports.postal_code_commune_names(spark, base), reports.department_labels(spark, base))
 
 
