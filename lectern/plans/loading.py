@@ -10,6 +10,7 @@ from lectern.operators import annotations as annotation_ops
 from lectern.operators import contributions as contrib_ops
 from lectern.operators import geography
 from lectern.plans import inputs, store
+from lectern.plans.reports import district_participation_ranks
 from lectern.sources import csv_records, feed
 from lectern.operators.upsert import merge_feed
 
@@ -75,7 +76,8 @@ def prepare(spark: SparkSession, base: str, out: str) -> None:
     """Write every normalized table and export under ``out``.
 
     Tables replace their previous version; the author list, map points and
-    meeting links are header CSV files.
+    meeting links are header CSV files; the eligible references and the
+    district ranks are stored for the selection and pack jobs.
     """
     store.write_snapshot(load_district_communes(spark, base), f"{out}/districts")
     store.write_snapshot(load_postal_communes(spark, base), f"{out}/postal")
@@ -85,6 +87,8 @@ def prepare(spark: SparkSession, base: str, out: str) -> None:
     store.write_snapshot(store.read_csv(spark, f"{out}/authors_csv", AUTHOR_CSV_SCHEMA), f"{out}/authors")
     store.write_csv(export_map_centroids(spark, base), f"{out}/map_csv")
     store.write_csv(extract_meeting_links(spark, base).drop("page_id"), f"{out}/meeting_links_csv")
+    store.write_snapshot(inputs.eligible(spark, base), f"{out}/eligible")
+    store.write_snapshot(district_participation_ranks(spark, base), f"{out}/ranks")
     feed_lines = inputs.table(spark, base, "contribution_feed")
     store.write_snapshot(feed.parsed_documents(feed_lines), f"{out}/feed_documents")
     store.write_snapshot(feed.quarantine(feed_lines), f"{out}/feed_quarantine")

@@ -79,3 +79,19 @@ def test_recorded_selection_retry_and_rerun(spark, sf01):
     pack_dir = f"{fresh_dir()}/packs"
     packs.write_reading_packs(spark, sf01, pack_dir, ledger_path)
     assert packs.pending_recipients(spark, sf01, pack_dir).count() == 0
+
+
+def test_prepare_writes_every_output(spark, odd):
+    out = f"{fresh_dir()}/derived"
+    loading.prepare(spark, odd, out)
+    for name, job in [("districts", loading.load_district_communes), ("postal", loading.load_postal_communes),
+                      ("representatives", loading.load_representatives), ("annotations", loading.load_annotations),
+                      ("authors", loading.build_author_list), ("feed_documents", loading.load_contribution_feed)]:
+        assert spark.read.parquet(f"{out}/{name}").count() == job(spark, odd).count()
+    links = store.read_csv(spark, f"{out}/meeting_links_csv", loading.LINK_CSV_SCHEMA)
+    assert links.count() == loading.extract_meeting_links(spark, odd).count()
+    assert spark.read.parquet(f"{out}/ranks").count() > 0
+    from lectern.sources import feed
+    from lectern.tables import read_table
+    lines = read_table(spark, odd, "contribution_feed")
+    assert spark.read.parquet(f"{out}/feed_quarantine").count() == feed.quarantine(lines).count()
