@@ -5,6 +5,7 @@ import io
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from lectern.plans import loading
 from lectern.sources import feed, listing
@@ -132,3 +133,35 @@ def test_listing_on_stored_pages(spark, sf01):
     expected = sum(len(listing.page_links(r.page_id, r.html)) for r in pages.collect())
     assert len(got) == expected > 0
     assert all(r.url == r.url.strip() for r in got)
+
+
+def test_every_line_and_document_status(spark):
+    # Made-up feed lines for the test, one per kind of damage.
+    bodies = [
+        ("f1", 1, ""),
+        ("f1", 2, "   \n"),
+        ("f1", 3, '{"id": "a", "reference": "1-1"'),
+        ("f1", 4, "null"),
+        ("f1", 5, "[1, 2]"),
+        ("f1", 6, '{"reference": "1-2"}'),
+        ("f1", 7, '{"id": 7, "reference": "1-3"}'),
+        ("f1", 8, '{"id": "b"}'),
+        ("f2", 1, '[{"id": "c", "reference": "2-1", "responses": [{"value": {"k": 1}, "formattedValue": "oui"}]},'
+                  ' {"id": "d", "reference": null}]'),
+        ("f2", 2, '{\n  "id": "e",\n  "reference": "3-\\u00e9",\n  "authorZipCode": "75011"\n}'),
+    ]
+    lines = spark.createDataFrame([(f, n, b) for f, n, b in bodies], "file_name string, line_no bigint, body string") \
+        .withColumn("received_at", F.current_timestamp())
+    report = {(r.file_name, r.status): (r.lines, r.documents) for r in feed.validation_report(lines).collect()}
+    assert report == {("f1", "empty"): (2, 0), ("f1", "invalid_json"): (1, 0), ("f1", "not_document"): (2, 0),
+                      ("f1", "missing_id"): (2, 2), ("f1", "missing_reference"): (1, 1),
+                      ("f2", "ok"): (2, 2), ("f2", "missing_reference"): (1, 1)}
+    docs = sorted((r.file_name, r.line_no, r.position, r.id, r.reference, r.author_zip_code,
+                   [tuple(a) for a in r.responses] if r.responses else None)
+                  for r in feed.parsed_documents(lines).collect())
+    assert docs == [("f2", 1, 0, "c", "2-1", None, [(None, "oui")]), ("f2", 2, 0, "e", "3-é", "75011", None)]
+    quarantined = sorted((r.file_name, r.line_no, r.position, r.reason) for r in feed.quarantine(lines).collect())
+    assert quarantined == sorted([("f1", 1, None, "empty"), ("f1", 2, None, "empty"), ("f1", 3, None, "invalid_json"),
+                                  ("f1", 4, None, "not_document"), ("f1", 5, None, "not_document"),
+                                  ("f1", 6, 0, "missing_id"), ("f1", 7, 0, "missing_id"),
+                                  ("f1", 8, 0, "missing_reference"), ("f2", 1, 1, "missing_reference")])
