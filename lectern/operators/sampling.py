@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from lectern.functions import codes, text
 from lectern.operators import contributions as contrib_ops
 from lectern.operators import geography, ledger as ledger_ops, participation
-from lectern.session import bounded_broadcast, materialize
+from lectern.session import bounded_broadcast, keep, materialize
 
 DEFAULT_SEED = 42
 QUOTA = ledger_ops.QUOTA
@@ -70,19 +70,20 @@ def deal(pool: DataFrame, demand: DataFrame, seed: int | str = DEFAULT_SEED,
 
     ``pool`` has (theme, reference); ``demand`` has (nom, prenom, theme, need).
     Recipients are served in (nom, prenom) byte order; each receives
-    min(need, what is left).
+    min(need, what is left).  The result is checkpointed.
     """
     h = draw_order(seed, "reference")
-    keyed = pool.select("theme", "reference", h.alias("_h"),
-                        F.shiftrightunsigned(h, 64 - bucket_bits).alias("_bucket"))
+    keyed = keep(pool.select("theme", "reference", h.alias("_h"),
+                             F.shiftrightunsigned(h, 64 - bucket_bits).alias("_bucket")))
     totals = demand.groupBy("theme").agg(F.sum("need").alias("_demand"))
     running = Window.partitionBy("theme").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     offsets = (keyed.groupBy("theme", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_start", F.sum("_n").over(running) - F.col("_n")))
-    needed = (offsets.join(totals, "theme")
-              .filter(F.col("_start") < F.col("_demand")).select("theme", "_bucket", "_start"))
+    # At most one row per theme and bucket: its size is bounded by construction.
+    needed = F.broadcast(offsets.join(totals, "theme")
+                         .filter(F.col("_start") < F.col("_demand")).select("theme", "_bucket", "_start"))
     in_bucket = Window.partitionBy("theme", "_bucket").orderBy("_h", "reference")
-    slots = (keyed.join(bounded_broadcast(needed), ["theme", "_bucket"])
+    slots = (keyed.join(needed, ["theme", "_bucket"])
              .select("theme", "reference",
                      (F.col("_start") + F.row_number().over(in_bucket)).alias("_slot")))
     served = Window.partitionBy("theme").orderBy("nom", "prenom").rowsBetween(Window.unboundedPreceding, 0)
@@ -90,7 +91,9 @@ def deal(pool: DataFrame, demand: DataFrame, seed: int | str = DEFAULT_SEED,
     wanted = ranges.select("nom", "prenom", "theme",
                            F.explode(F.sequence(F.col("_end") - F.col("need") + 1, F.col("_end")))
                            .alias("_slot"))
-    return wanted.join(slots, ["theme", "_slot"]).select("nom", "prenom", "theme", "reference")
+    picks = materialize(wanted.join(slots, ["theme", "_slot"]).select("nom", "prenom", "theme", "reference"))
+    keyed.unpersist()
+    return picks
 
 
 def _picked_counts(picks: DataFrame, keys: list[str]) -> DataFrame:
@@ -107,18 +110,16 @@ def representative_selection(contributions: DataFrame, bridge_rows: DataFrame,
                              representatives: DataFrame, ledger: DataFrame,
                              quota: int = QUOTA, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """New picks of every representative: local, then abroad, then national."""
-    bridge_rows = materialize(bridge_rows.select("nom", "prenom", "code_postal"))
+    links = keep(bridge_rows.select("nom", "prenom", "code_postal").distinct())
     eligible_refs = materialize(
         contrib_ops.eligible(contributions).select("reference", "theme", "author_zip_code"))
     names = participation.representative_names(representatives)
     held = ledger_ops.holdings(ledger, contributions)
-    deficits = (ledger_ops.quota_deficits(names, held, quota)
-                .filter(F.col("deficit") > 0).select("nom", "prenom", "theme", "deficit"))
-    deficits = materialize(deficits)
+    deficits = keep(ledger_ops.quota_deficits(names, held, quota)
+                    .filter(F.col("deficit") > 0).select("nom", "prenom", "theme", "deficit"))
     own = ledger.select("nom", "prenom", "reference").distinct()
 
     # Tier 1: the district's own postal codes; pools may overlap between districts.
-    links = bridge_rows.select("nom", "prenom", "code_postal").distinct()
     local_candidates = (eligible_refs
                         .join(bounded_broadcast(links), F.col("author_zip_code") == F.col("code_postal"))
                         .select("nom", "prenom", "theme", "reference")
@@ -129,21 +130,23 @@ def representative_selection(contributions: DataFrame, bridge_rows: DataFrame,
     local = materialize(local.select("nom", "prenom", "theme", "reference", F.lit("local").alias("tier")))
 
     keys = ["nom", "prenom", "theme"]
-    remaining = materialize(_remaining(deficits, local, keys, "deficit").select(*keys, "need"))
+    remaining = keep(_remaining(deficits, local, keys, "deficit").select(*keys, "need"))
     taken = ledger.select("reference").unionByName(local.select("reference")).distinct()
     free = eligible_refs.join(taken, "reference", "left_anti")
 
     # Tier 2: shared pool from outside mainland, for districts without local authors.
-    qualifying = participation.without_local_authors(contributions, bridge_rows, representatives)
+    qualifying = participation.without_local_authors(contributions, links, representatives)
     abroad_demand = remaining.join(qualifying.select("nom", "prenom"), ["nom", "prenom"], "left_semi")
     abroad_pool = free.filter(codes.outside_mainland(F.col("author_zip_code"))).select("theme", "reference")
-    abroad = materialize(deal(abroad_pool, abroad_demand, seed).withColumn("tier", F.lit("abroad")))
+    abroad = deal(abroad_pool, abroad_demand, seed).withColumn("tier", F.lit("abroad"))
 
     # Tier 3: shared national pool, NULL postal codes included.
     national_demand = _remaining(remaining, abroad, keys, "need").select(*keys, "need")
     national_pool = free.join(abroad.select("reference"), "reference", "left_anti").select("theme", "reference")
     national = deal(national_pool, national_demand, seed).withColumn("tier", F.lit("national"))
 
+    for table in (links, deficits, remaining):
+        table.unpersist()
     return local.unionByName(abroad).unionByName(national)
 
 
@@ -176,7 +179,7 @@ def area_selection(spark: SparkSession, contributions: DataFrame, postal_commune
     deficits = (ledger_ops.quota_deficits(ledger_ops.area_recipients(areas), held, quota)
                 .filter(F.col("deficit") > 0)
                 .select(F.col("nom").alias("area"), "theme", "deficit"))
-    deficits = materialize(deficits)
+    deficits = keep(deficits)
     own = area_ledger.select(F.col("nom").alias("area"), "reference").distinct()
 
     # Tier 1: postal codes starting with the area key.
@@ -188,9 +191,8 @@ def area_selection(spark: SparkSession, contributions: DataFrame, postal_commune
     area_picks = materialize(area_picks.select("area", "theme", "reference", F.lit("area").alias("tier")))
 
     # Tier 2: the parent department's pool, from a shared hash-ordered shortlist.
-    remaining = materialize(_remaining(deficits, area_picks, ["area", "theme"], "deficit")
-                            .select("area", "theme", "need",
-                                    codes.parent_area(F.col("area")).alias("parent")))
+    remaining = keep(_remaining(deficits, area_picks, ["area", "theme"], "deficit")
+                     .select("area", "theme", "need", codes.parent_area(F.col("area")).alias("parent")))
     parents = remaining.select("parent", "theme").distinct()
     parent_pool = (prefix_pool(eligible_refs, _lengths(parents, "parent")).withColumnRenamed("prefix", "parent")
                    .join(bounded_broadcast(parents), ["parent", "theme"]))
@@ -202,7 +204,9 @@ def area_selection(spark: SparkSession, contributions: DataFrame, postal_commune
                   .join(excluded, ["area", "reference"], "left_anti"))
     parent_picks = top_k(candidates, ["area", "theme"],
                          [draw_order(seed, "area", "reference"), F.col("reference")], quota, "need")
-    parent_picks = parent_picks.select("area", "theme", "reference", F.lit("parent").alias("tier"))
+    parent_picks = materialize(parent_picks.select("area", "theme", "reference", F.lit("parent").alias("tier")))
+    for table in (deficits, remaining):
+        table.unpersist()
     return area_picks.unionByName(parent_picks)
 
 

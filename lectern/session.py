@@ -83,6 +83,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return checkpointed
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist a small intermediate table that several steps read.
+
+    Unlike ``materialize`` the lineage stays: these tables are small and
+    cheap to recompute, and the jobs are deterministic, so a lost partition
+    comes back identical.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only if it provably holds at most ``max_rows`` rows.
 
