@@ -157,3 +157,26 @@ def test_meeting_aggregates(spark, request, which):
             by_dep[dep][1].add(date + code_postal + ville)
     got_dep = {r.dep: (r.documents, r.meetings, r.pages) for r in reports.meeting_docs_by_department(spark, base).collect()}
     assert got_dep == {k: (v[0], len(v[1]), len(v[2])) for k, v in by_dep.items()}
+
+
+def test_participation_page(spark, sf01):
+    from lectern.plans import packs
+
+    stats = {(r.nom, r.prenom): r.authors for r in reports.representative_stats(spark, sf01).collect()}
+    meetings = {(r.nom, r.prenom): (r.documents, r.meetings) for r in reports.meeting_counts(spark, sf01).collect()}
+    ranks = {}
+    for r in sorted(reports.representative_ranks(spark, sf01).collect(), key=lambda r: (r.dep, r.circo)):
+        ranks.setdefault((r.nom, r.prenom), (r.rank_fr, r.rank_dep))
+
+    def suffix(rank):
+        return None if rank is None else ("ère" if rank == 1 else "e")
+
+    want = set()
+    for name, authors in stats.items():
+        documents, count = meetings.get(name, (0, 0))
+        if authors > 0 or documents > 0:
+            rank_fr, rank_dep = ranks.get(name, (None, None))
+            want.add((*name, authors, rank_fr, rank_dep, suffix(rank_fr), suffix(rank_dep), documents, count,
+                      documents > 1, count > 1))
+    got = {tuple(r) for r in packs.render_participation(spark, sf01).collect()}
+    assert got == want
