@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions import codes, text
 from lectern.functions.json import CONTRIBUTION_COLUMNS, contribution_size
+from lectern.session import bounded_broadcast
 
 # A document may be drawn when its JSON form is shorter than this.
 MAX_DOCUMENT_CHARS = 50_000
@@ -145,6 +146,17 @@ def documents_by_reference(contributions: DataFrame) -> DataFrame:
     })
 
 
+def documents_for(contributions: DataFrame, references: DataFrame) -> DataFrame:
+    """The chosen stored row of each wanted reference.
+
+    Wanted references (held by recipients, so bounded by recipients times
+    the quota) are broadcast after a size check and filter the contributions
+    on the map side, so only their versions reach the shuffle.
+    """
+    wanted = references.select("reference").distinct()
+    return documents_by_reference(contributions.join(bounded_broadcast(wanted), "reference", "left_semi"))
+
+
 def theme_daily_volume(contributions: DataFrame) -> DataFrame:
     return (contributions
             .groupBy(text.theme_of(F.col("reference")).alias("theme"),

@@ -13,9 +13,8 @@ from lectern.session import materialize
 
 def render_contributions(spark: SparkSession, base: str) -> DataFrame:
     """Rendered block of every contribution held in the ledger."""
-    held = inputs.ledger(spark, base).select("reference").distinct()
-    documents = contrib_ops.documents_by_reference(inputs.contributions(spark, base))
-    return packs.render_documents(documents.join(held, "reference", "left_semi"))
+    held = inputs.ledger(spark, base).select("reference")
+    return packs.render_documents(contrib_ops.documents_for(inputs.contributions(spark, base), held))
 
 
 def render_covers(spark: SparkSession, base: str) -> DataFrame:
@@ -31,9 +30,8 @@ def render_participation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pack_reading_hours(spark: SparkSession, base: str) -> DataFrame:
-    documents = contrib_ops.documents_by_reference(inputs.contributions(spark, base))
-    return packs.reading_hours(inputs.ledger(spark, base).select("nom", "prenom", "reference").distinct(),
-                               documents)
+    ledger = inputs.ledger(spark, base).select("nom", "prenom", "reference").distinct()
+    return packs.reading_hours(ledger, contrib_ops.documents_for(inputs.contributions(spark, base), ledger))
 
 
 def pending_recipients(spark: SparkSession, base: str, pack_dir: str | None = None) -> DataFrame:
@@ -46,9 +44,7 @@ def pending_recipients(spark: SparkSession, base: str, pack_dir: str | None = No
 
 def _packs_for(spark: SparkSession, base: str, holdings: DataFrame, cover: DataFrame,
                statistics: DataFrame | None) -> DataFrame:
-    documents = contrib_ops.documents_by_reference(inputs.contributions(spark, base))
-    needed = holdings.select("reference").distinct()
-    blocks = packs.render_documents(documents.join(needed, "reference", "left_semi"))
+    blocks = packs.render_documents(contrib_ops.documents_for(inputs.contributions(spark, base), holdings))
     return packs.assemble(holdings, blocks, cover, statistics)
 
 

@@ -46,8 +46,9 @@ def ledger_run_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recipient_selection_documents(spark: SparkSession, base: str) -> DataFrame:
-    documents = contrib_ops.documents_by_reference(inputs.contributions(spark, base))
-    return ledger_ops.selection_documents(inputs.ledger(spark, base), documents)
+    ledger = inputs.ledger(spark, base)
+    documents = contrib_ops.documents_for(inputs.contributions(spark, base), ledger)
+    return ledger_ops.selection_documents(ledger, documents)
 
 
 def seeded_theme_draw(spark: SparkSession, base: str, k: int = sampling.QUOTA,

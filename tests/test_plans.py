@@ -60,3 +60,13 @@ def test_prefix_and_pool_joins_are_equi_joins(spark, sf01, job):
 def test_no_python_in_the_row_path(spark, sf01, job):
     text = plan(job(spark, sf01))
     assert not re.search(r"ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas", text)
+
+
+def test_documents_are_filtered_before_the_shuffle(spark, sf01):
+    text = plan(packs.render_contributions(spark, sf01))
+    lines = text.split("\n")
+    semi = [i for i, line in enumerate(lines) if "BroadcastHashJoin" in line and "LeftSemi" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(reference" in line]
+    assert semi and exchanges
+    # Deeper operators print further down: the filter sits below the shuffle.
+    assert max(semi) > min(exchanges)
