@@ -106,13 +106,22 @@ def _remaining(needs: DataFrame, picks: DataFrame, keys: list[str], need_col: st
             .drop("_got").filter(F.col("need") > 0))
 
 
+def eligible_pool(contributions: DataFrame) -> DataFrame:
+    """Eligible references with theme and postal code, checkpointed for the draws."""
+    return materialize(contrib_ops.eligible(contributions).select("reference", "theme", "author_zip_code"))
+
+
 def representative_selection(contributions: DataFrame, bridge_rows: DataFrame,
                              representatives: DataFrame, ledger: DataFrame,
-                             quota: int = QUOTA, seed: int | str = DEFAULT_SEED) -> DataFrame:
-    """New picks of every representative: local, then abroad, then national."""
+                             quota: int = QUOTA, seed: int | str = DEFAULT_SEED,
+                             eligible_refs: DataFrame | None = None) -> DataFrame:
+    """New picks of every representative: local, then abroad, then national.
+
+    ``eligible_refs`` may be passed when several draws share one eligibility pass.
+    """
     links = keep(bridge_rows.select("nom", "prenom", "code_postal").distinct())
-    eligible_refs = materialize(
-        contrib_ops.eligible(contributions).select("reference", "theme", "author_zip_code"))
+    if eligible_refs is None:
+        eligible_refs = eligible_pool(contributions)
     names = participation.representative_names(representatives)
     held = ledger_ops.holdings(ledger, contributions)
     deficits = keep(ledger_ops.quota_deficits(names, held, quota)
@@ -169,10 +178,11 @@ def prefix_pool(eligible_refs: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def area_selection(spark: SparkSession, contributions: DataFrame, postal_communes: DataFrame,
-                   ledger: DataFrame, quota: int = QUOTA, seed: int | str = DEFAULT_SEED) -> DataFrame:
+                   ledger: DataFrame, quota: int = QUOTA, seed: int | str = DEFAULT_SEED,
+                   eligible_refs: DataFrame | None = None) -> DataFrame:
     """New picks of every department and postal code: the area, then its department."""
-    eligible_refs = materialize(
-        contrib_ops.eligible(contributions).select("reference", "theme", "author_zip_code"))
+    if eligible_refs is None:
+        eligible_refs = eligible_pool(contributions)
     areas = geography.area_keys(spark, postal_communes)
     area_ledger = ledger.filter(F.col("prenom") == ledger_ops.AREA_FIRST_NAME)
     held = ledger_ops.holdings(area_ledger, contributions)
@@ -215,8 +225,9 @@ def top_up(spark: SparkSession, contributions: DataFrame, representatives: DataF
            run_id: str, quota: int = QUOTA, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """The ledger after one selection run: every earlier row plus the new picks."""
     bridge_rows = geography.bridge(representatives, district_communes, postal_communes)
-    reps = representative_selection(contributions, bridge_rows, representatives, ledger, quota, seed)
-    areas = area_selection(spark, contributions, postal_communes, ledger, quota, seed)
+    pool = eligible_pool(contributions)
+    reps = representative_selection(contributions, bridge_rows, representatives, ledger, quota, seed, pool)
+    areas = area_selection(spark, contributions, postal_communes, ledger, quota, seed, pool)
     new = (reps.select("reference", "nom", "prenom")
            .unionByName(areas.select("reference", F.col("area").alias("nom"),
                                      F.lit(ledger_ops.AREA_FIRST_NAME).alias("prenom"))))

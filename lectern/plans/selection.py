@@ -101,10 +101,11 @@ def record_selection(spark: SparkSession, base: str, ledger_path: str, run_id: s
     """
     ledger = materialize(full_ledger(spark, base, ledger_path, exclude_run=run_id))
     contributions = inputs.contributions(spark, base)
+    pool = sampling.eligible_pool(contributions)
     reps = sampling.representative_selection(contributions, inputs.bridge(spark, base),
-                                             inputs.representatives(spark, base), ledger, quota, seed)
+                                             inputs.representatives(spark, base), ledger, quota, seed, pool)
     areas = sampling.area_selection(spark, contributions, inputs.postal_communes(spark, base), ledger,
-                                    quota, seed)
+                                    quota, seed, pool)
     picks = (reps.select("reference", "nom", "prenom", "theme", "tier")
              .unionByName(areas.select("reference", F.col("area").alias("nom"),
                                        F.lit(ledger_ops.AREA_FIRST_NAME).alias("prenom"), "theme", "tier")))
