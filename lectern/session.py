@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Listing pages reach Python in Arrow batches; whole HTML pages are large,
+    # so a batch holds a few hundred rows rather than the default ten thousand.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 # A dimension side is broadcast only when it holds at most this many rows.
