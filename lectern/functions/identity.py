@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The reference deployment writes to the national assembly's domain.
+# Representatives' addresses use the national assembly's domain.
 DEFAULT_EMAIL_DOMAIN = "assemblee-nationale.fr"
 
 # Accented Latin letters grouped by the base letter they are written with.
