@@ -49,12 +49,14 @@ def _packs_for(spark: SparkSession, base: str, holdings: DataFrame, cover: DataF
 
 
 def representative_reading_packs(spark: SparkSession, base: str, quota: int = sampling.QUOTA,
-                                 seed: int | str = sampling.DEFAULT_SEED) -> DataFrame:
+                                 seed: int | str = sampling.DEFAULT_SEED,
+                                 eligible_refs: DataFrame | None = None) -> DataFrame:
     """One pack per representative after drawing what each one still lacks."""
     ledger = inputs.ledger(spark, base)
     contributions = inputs.contributions(spark, base)
     picks = sampling.representative_selection(contributions, inputs.bridge(spark, base),
-                                              inputs.representatives(spark, base), ledger, quota, seed)
+                                              inputs.representatives(spark, base), ledger, quota, seed,
+                                              eligible_refs)
     held = (ledger_ops.holdings(ledger, contributions).select("nom", "prenom", "reference")
             .unionByName(picks.select("nom", "prenom", "reference")))
     slugs = reports.recipient_list(spark, base)
@@ -65,12 +67,13 @@ def representative_reading_packs(spark: SparkSession, base: str, quota: int = sa
 
 
 def area_reading_packs(spark: SparkSession, base: str, quota: int = sampling.QUOTA,
-                       seed: int | str = sampling.DEFAULT_SEED) -> DataFrame:
+                       seed: int | str = sampling.DEFAULT_SEED,
+                       eligible_refs: DataFrame | None = None) -> DataFrame:
     """One pack per department and postal code after drawing what each one lacks."""
     ledger = inputs.ledger(spark, base)
     contributions = inputs.contributions(spark, base)
     picks = sampling.area_selection(spark, contributions, inputs.postal_communes(spark, base), ledger,
-                                    quota, seed)
+                                    quota, seed, eligible_refs)
     held = (ledger_ops.holdings(ledger.filter(F.col("prenom") == ledger_ops.AREA_FIRST_NAME), contributions)
             .select(F.col("nom").alias("recipient"), "reference")
             .unionByName(picks.select(F.col("area").alias("recipient"), "reference")))
@@ -105,6 +108,7 @@ def write_reading_packs(spark: SparkSession, base: str, pack_dir: str, ledger_pa
     if ledger_path is not None:
         every = recorded_packs(spark, base, ledger_path)
     else:
-        every = (representative_reading_packs(spark, base, quota, seed)
-                 .unionByName(area_reading_packs(spark, base, quota, seed)))
+        pool = sampling.eligible_pool(inputs.contributions(spark, base))
+        every = (representative_reading_packs(spark, base, quota, seed, pool)
+                 .unionByName(area_reading_packs(spark, base, quota, seed, pool)))
     store.write_packs(every.join(pending, "recipient", "left_semi"), pack_dir)
