@@ -95,3 +95,11 @@ def test_prepare_writes_every_output(spark, odd):
     from lectern.tables import read_table
     lines = read_table(spark, odd, "contribution_feed")
     assert spark.read.parquet(f"{out}/feed_quarantine").count() == feed.quarantine(lines).count()
+
+
+def test_write_reading_packs_draws_and_writes_every_pack(spark, sf01):
+    pack_dir = f"{fresh_dir()}/packs"
+    packs.write_reading_packs(spark, sf01, pack_dir)
+    assert packs.pending_recipients(spark, sf01, pack_dir).count() == 0
+    stored = store.read_packs(spark, pack_dir)
+    assert stored.count() == packs.pending_recipients(spark, sf01).count()
