@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import personal, pieces, quality
+from lectern.llm import licences, mixing, packing, personal, pieces, quality, urls
 from lectern.tables import read_table
 
 # Longest text, in tokens, that fits a training context of the usual size.
@@ -33,3 +33,23 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is good enough to train on."""
     return quality.document_quality(read_table(spark, base, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    return packing.pack_texts(read_table(spark, base, "documents"), tokenizer_file())
+
+
+def source_mixture(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents a training run reads, how often and in which order, so that sources are balanced."""
+    return mixing.mixture_plan(read_table(spark, base, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each crawled page's address is allowed, and by which rule."""
+    return urls.judge_urls(read_table(spark, base, "pages"), urls.default_rules(spark))
+
+
+def licence_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Licences that documents state, with the sentences that state them."""
+    return licences.find_licences(read_table(spark, base, "documents"))
