@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import licences, mixing, packing, personal, pieces, quality, urls
+from lectern.llm import licences, mixing, packing, personal, pieces, quality, similar, urls
 from lectern.tables import read_table
 
 # Longest text, in tokens, that fits a training context of the usual size.
@@ -53,3 +53,8 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base: str) -> DataFrame:
     """Licences that documents state, with the sentences that state them."""
     return licences.find_licences(read_table(spark, base, "documents"))
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 percent or more."""
+    return similar.similar_groups(read_table(spark, base, "documents"))
