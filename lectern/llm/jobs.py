@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import licences, mixing, packing, personal, pieces, quality, similar, urls
+from lectern.llm import (
+    katz, licences, mixing, neighbours, packing, personal, pieces, quality, similar, urls)
 from lectern.tables import read_table
 
 # Longest text, in tokens, that fits a training context of the usual size.
@@ -58,3 +59,14 @@ def licence_notices(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 percent or more."""
     return similar.similar_groups(read_table(spark, base, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    docs = read_table(spark, base, "documents")
+    return katz.score(docs, ~katz.held_out("doc_id")).withColumn("held_out", katz.held_out("doc_id"))
