@@ -10,10 +10,12 @@ source's budget of tokens is spent.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.session import materialize
+from lectern.session import bounded_broadcast, materialize
 
 # Evenness wished: entropy of the weights as a part of that of equal weights.
 EVENNESS = 0.95
@@ -43,8 +45,6 @@ def measures(sources: DataFrame, exponents: list[float]) -> list[tuple[float, fl
         aggregates += [F.sum(weight).alias(f"z{i}"), F.sum(weight * F.log("share") * a).alias(f"e{i}"),
                        (F.max(ratio) / F.min(ratio)).alias(f"r{i}")]
     row = sources.agg(F.log(F.count("*")).alias("most"), *aggregates).first()
-    from math import log
-
     return [((log(row[f"z{i}"]) - row[f"e{i}"] / row[f"z{i}"]) / row.most if row.most else 1.0, row[f"r{i}"])
             for i in range(len(exponents))]
 
@@ -98,7 +98,7 @@ def mix(docs: DataFrame, tokens: Column | None = None, evenness: float = EVENNES
         (F.pow("share", F.lit(exponent - 1.0)) / least).alias("epochs"),
         F.ceil(F.col("total") / block_tokens).alias("blocks"))
 
-    keyed = measured.join(sources.select("s", "blocks"), F.col(source).eqNullSafe(F.col("s")))
+    keyed = measured.join(bounded_broadcast(sources.select("s", "blocks")), F.col(source).eqNullSafe(F.col("s")))
     keyed = keyed.withColumn("mix", F.struct("mix.*", F.pmod("mix.draw", "blocks").alias("block"))).drop("s", "blocks")
     # Block totals order whole blocks; only documents of the last block are told apart.
     blocks = keyed.groupBy(F.col(source).alias("s"), F.col("mix.block").alias("b")).agg(F.sum("mix.tokens").alias("held"))
@@ -108,9 +108,9 @@ def mix(docs: DataFrame, tokens: Column | None = None, evenness: float = EVENNES
     order = Window.partitionBy("s", "epoch").orderBy(F.xxhash64(F.lit(SEED), "b", "epoch"), "b")
     before = F.coalesce(F.sum("held").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     budget = F.col("total") * F.col("epochs")
-    passes = passes.withColumn("begin", before + F.col("epoch") * F.col("total")).withColumn("budget", budget).where(
-        (F.col("begin") < F.col("budget") - 0.5) | (F.col("epoch") == 0))
-    used = keyed.join(passes, F.col(source).eqNullSafe(F.col("s")) & (F.col("mix.block") == F.col("b")))
+    passes = materialize(passes.withColumn("begin", before + F.col("epoch") * F.col("total")).withColumn("budget", budget).where(
+        (F.col("begin") < F.col("budget") - 0.5) | (F.col("epoch") == 0)))
+    used = keyed.join(bounded_broadcast(passes), F.col(source).eqNullSafe(F.col("s")) & (F.col("mix.block") == F.col("b")))
     inside = Window.partitionBy("s", "epoch", "b").orderBy(F.xxhash64("mix.draw", "epoch"), *_ties(docs))
     begin = F.col("begin") + F.coalesce(F.sum("mix.tokens").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return used.withColumn("begin", begin).where((F.col("begin") < F.col("budget") - 0.5) | (F.col("epoch") == 0)).select(
@@ -128,7 +128,7 @@ def _ties(docs: DataFrame) -> list[Column]:
 
 def mixture_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mixture as a reading list, without the texts; see :func:`mix`."""
-    listed = docs.select(key, source, n_words(F.col(text)).alias("words"), F.xxhash64(key, text).alias("text hash"))
+    listed = materialize(docs.select(key, source, n_words(F.col(text)).alias("words"), F.xxhash64(key, text).alias("text hash")))
     return mix(listed, tokens=F.col("words"), text="text hash", source=source).select(key, source, "mix.*")
 
 

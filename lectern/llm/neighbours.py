@@ -8,7 +8,7 @@ far already.  What survives is compared exactly on the original vectors.
 
 from __future__ import annotations
 
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,11 @@ from lectern.session import bounded_broadcast, materialize
 
 # Centroids are fitted on at most this many vectors, those with the smallest hashes; all vectors are filed.
 SAMPLE = 20_000
-LIST_VECTORS = 400
+LIST_VECTORS = 200
 MOST_LISTS = 2048
-PROBES = 24
+# Part of the lists that a query probes. Vectors without clusters need about half
+# of them for nine tenths of the nearest; clustered ones far fewer.
+PROBED = 0.5
 ROUNDS = 8
 # Rows of a list that one task reads at a time; longer lists are split.
 PART_VECTORS = 4096
@@ -74,9 +76,10 @@ def scan(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.
     part = gaps(queries[:, :first], rows[:, :first])
     if len(rows) <= k:
         return tuple(np.indices(part.shape).reshape(2, -1))
-    # The k nearest so far, measured fully, set each query's limit.
-    close = np.argpartition(part, k - 1, axis=1)[:, :k]
-    limit = ((queries[:, None] - rows[close]) ** 2).sum(2).max(1)
+    # The nearest so far, measured fully, set each query's limit.
+    some = min(len(rows), 8 * k)
+    close = np.argpartition(part, some - 1, axis=1)[:, :some]
+    limit = np.partition(((queries[:, None] - rows[close]) ** 2).sum(2), k - 1, axis=1)[:, k - 1]
 
     def passes(distance: np.ndarray, seen: int, limits: np.ndarray) -> np.ndarray:
         spare = (1 + ALLOWANCE / sqrt(seen)) ** 2 if seen < width else 1 + 1e-9
@@ -118,7 +121,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     lists = max(1, min(MOST_LISTS, count // LIST_VECTORS))
     sample = distinct.orderBy(F.xxhash64("v")).limit(SAMPLE).select("v").toArrow()["v"]
     rotation, centroids = fit(matrix(sample, width), lists)
-    probes = min(PROBES, len(centroids))
+    probes = ceil(PROBED * len(centroids))
 
     def file(batches):
         for batch in batches:

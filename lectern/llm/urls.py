@@ -27,7 +27,9 @@ PATTERN_RULES = (
     ("block", r"(^|[.-])porn[.-]", "porn"),
     ("block", r"(^|[.-])xxx[.-]", "xxx"),
     ("block", r"(^|[.-])warez[.-]", "warez"),
-    ("block", r"(^|[.-])torrents?[.-]", "torrent"),
+    ("block", r"(^|[.-])torrent[.-]", "torrent"),
+    ("block", r"(^|[.-])bets[.-]", "bets"),
+    ("block", r"(^|[.-])ads[.-]", "ads"),
 )
 
 
