@@ -25,8 +25,8 @@ SEQUENCE_TOKENS = 2048
 TERMINATOR = 0
 # Documents up to this part of a sequence are placed together in the last sweeps.
 SMALLEST_CLASS = 16
-# Sweeps over the gaps at hand before new sequences are opened for one size class.
-SWEEPS = 1
+# Parts in which the documents of one length are ranked.
+PARTS = 64
 PIECES = "array<struct<start:long,length:int,ids_crc32:long>>"
 
 
@@ -67,26 +67,21 @@ def token_pieces(tokenizer_file: str, capacity: int = SEQUENCE_TOKENS):
     return cut
 
 
-def numbered(cards: DataFrame) -> DataFrame:
+def with_levels(cards: DataFrame, counts: list) -> DataFrame:
     """Give every gap and document its bracket level in descending order of size.
 
-    Ranks within a size are counted in as many parts as there are shuffle
-    partitions, so a common length is no single task's work.
+    ``counts`` has a row for each size, kind and part of the cards; sizes are
+    whole numbers up to the capacity, so there are few.  A common length is
+    ranked in parts and is no single task's work.
     """
-    parts = int(cards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cards = cards.withColumn("part", F.pmod(F.xxhash64("owner", "slot"), F.lit(parts)))
-    size = ["size", "waiting"]
-    counts = cards.groupBy(*size, "part").agg(F.count("*").alias("n"))
-    totals = counts.groupBy(*size).agg(F.sum("n").alias("n"))
-    # At most two rows per length: the sizes are whole numbers up to the capacity.
-    order = Window.orderBy(F.desc("size"), "waiting").rowsBetween(Window.unboundedPreceding, -1)
-    sign = F.when(F.col("waiting"), -F.col("n")).otherwise(F.col("n"))
-    totals = totals.select(*size, F.coalesce(F.sum(sign).over(order), F.lit(0)).alias("before"))
-    within = Window.partitionBy(*size).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select(*size, "part", F.coalesce(F.sum("n").over(within), F.lit(0)).alias("ahead")).join(totals, size)
-    rank = F.row_number().over(Window.partitionBy(*size, "part").orderBy("owner", "slot")) + F.col("ahead")
-    level = F.when(F.col("waiting"), F.col("before") - rank + 1).otherwise(F.col("before") + rank)
-    return cards.join(counts, [*size, "part"]).withColumn("level", level).drop("part", "before", "ahead")
+    starts, level = [], 0
+    for size, waiting, part, n in sorted(counts, key=lambda c: (-c[0], c[1], c[2])):
+        starts.append((size, waiting, part, level))
+        level += -n if waiting else n
+    begin = cards.sparkSession.createDataFrame(starts, "size int, waiting boolean, part int, begin long")
+    rank = F.row_number().over(Window.partitionBy("size", "waiting", "part").orderBy("owner", "slot"))
+    level = F.when(F.col("waiting"), F.col("begin") - rank + 1).otherwise(F.col("begin") + rank)
+    return cards.join(F.broadcast(begin), ["size", "waiting", "part"]).withColumn("level", level)
 
 
 def sweep(waiting: DataFrame, gaps: DataFrame, top: int) -> DataFrame:
@@ -106,7 +101,9 @@ def sweep(waiting: DataFrame, gaps: DataFrame, top: int) -> DataFrame:
     # On one level gaps and documents take turns, at most one of each per length.
     level = Window.partitionBy("level").orderBy(F.desc("size"), "waiting")
     other = F.struct("waiting", "owner", "tokens")
-    return numbered(offered.unionByName(asked)).withColumns(
+    cards = offered.unionByName(asked).withColumn("part", F.pmod(F.xxhash64("owner", "slot"), F.lit(PARTS)).cast("int"))
+    counts = cards.groupBy("size", "waiting", "part").count().collect()
+    return with_levels(cards, counts).withColumns(
         {"last": F.lag(other).over(level), "next": F.lead(other).over(level)}).select(
         "owner", "waiting", "tokens", "fresh",
         F.when(F.col("waiting") & ~F.col("last.waiting"), F.col("last.owner")).alias("sequence"),
@@ -126,13 +123,10 @@ def assign(items: DataFrame, capacity: int) -> DataFrame:
         least = top // 2 if top > capacity // SMALLEST_CLASS else 0
         waiting = items.where((F.col("length") <= top) & (F.col("length") > least))
         tries = 0
-        while left := waiting.agg(F.count("*").alias("n"), F.sum("length").alias("tokens")).first():
-            if not left.n:
-                break
+        while (left := waiting.agg(F.count("*").alias("n"), F.sum("length").alias("tokens")).first()).n:
             offered = gaps.withColumn("fresh", F.lit(False))
-            if tries >= SWEEPS:
-                # First as many sequences as the tokens fill, then surely enough.
-                new = -(-left.tokens // capacity) if tries == SWEEPS else -(-left.n // (capacity // top))
+            if tries:  # the gaps at hand have been tried: as many new sequences as the rest fills, then surely enough
+                new = -(-left.tokens // capacity) if tries == 1 else -(-left.n // (capacity // top))
                 offered = offered.unionByName(spark.range(opened + 1, opened + new + 1).select(
                     (-F.col("id")).alias("sequence"), F.lit(capacity).alias("free"), F.lit(True).alias("fresh")))
                 opened += new
