@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.components import components
 from lectern.llm.segments import mix, text_slices, words
-from lectern.session import materialize
+from lectern.session import bounded_broadcast, materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -133,10 +133,13 @@ def may_link(a: str, b: str, percent: int) -> Column:
         (100 + percent) * (na + nb - apart) >= 2 * percent * (na + nb))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets really overlap enough."""
-    both = pairs.join(sets.select(F.col("doc").alias("a"), F.col("items").alias("left")), "a").join(
-        sets.select(F.col("doc").alias("b"), F.col("items").alias("right")), "b")
+def verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets really overlap enough; ``sets_of`` gives the sets of the wanted ids."""
+
+    def side(name: str, items: str) -> DataFrame:
+        return sets_of(pairs.select(F.col(name).alias("doc")).distinct()).select(F.col("doc").alias(name), F.col("items").alias(items))
+
+    both = pairs.join(side("a", "left"), "a").join(side("b", "right"), "b")
     shared = both.select("a", "b", (F.size("left") + F.size("right")).alias("total"),
                          F.size(F.array_intersect("left", "right")).alias("overlap"))
     return shared.where(100 * F.col("overlap") >= percent * (F.col("total") - F.col("overlap"))).select("a", "b")
@@ -171,17 +174,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, text: str = "text",
     pairs = materialize(with_traits(tokens.select(F.col("least").alias("a"), F.col("rep").alias("b")).where("a != b").distinct())
                         .where(may_link("ta", "tb", percent)).select("a", "b"))
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        """Whole sets of the documents in pairs, made again from their texts."""
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """Whole sets of the wanted documents, made again from their texts."""
 
         def items(keys, data, bounds):
             values, first = shingle_sets(data, bounds, popular)
             yield pa.RecordBatch.from_arrays([keys, ragged(values, first)], ["doc", "items"])
 
-        named = pairs.select(F.col("a").alias("doc")).unionByName(pairs.select(F.col("b").alias("doc"))).distinct()
-        return per_text(docs.join(named, "doc", "left_semi"), "doc", "text", items, "doc long, items array<long>")
+        # With few ids the texts are filtered where they are read, and not shuffled.
+        return per_text(docs.join(bounded_broadcast(wanted), "doc", "left_semi"), "doc", "text", items, "doc long, items array<long>")
 
-    links = materialize(verified(pairs, sets_of(pairs), percent))
+    links = materialize(verified(pairs, sets_of, percent))
     joined = components(links)
     # Documents that share a tile but no component yet, by neighbouring size bands.
     placed = tokens.select("rep", "token").join(joined.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
@@ -194,7 +197,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, text: str = "text",
     rest = materialize(placed.withColumnsRenamed({"rep": "a", "component": "ca", "t": "ta"}).join(other, ["token", "band"])
                        .where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & may_link("ta", "tb", percent))
                        .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = verified(rest, sets_of(rest), percent)
+    more = verified(rest, sets_of, percent)
     same_id = members.where("rep is not null and rep != doc").select(F.col("doc").alias("a"), F.col("rep").alias("b"))
     final = components(links.unionByName(more).unionByName(same_id))
     return members.join(final, members.doc == final.node, "left").select(
