@@ -133,6 +133,16 @@ def may_link(a: str, b: str, percent: int) -> Column:
         (100 + percent) * (na + nb - apart) >= 2 * percent * (na + nb))
 
 
+def enough_in_common(percent: int) -> Column:
+    """False where the shingles by which two sets (na, nb) meet, c in all, prove too small an overlap.
+
+    Those are all that the sets share up to where the shorter list of meeting
+    shingles ends; beyond it, one set has less than percent of itself left.
+    """
+    rest = F.ceil(percent * F.greatest("na", "nb") / 100) - 1
+    return (100 + percent) * (F.col("c") + rest) >= percent * (F.col("na") + F.col("nb"))
+
+
 def verified(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """The pairs (a, b) whose sets really overlap enough; ``sets_of`` gives the sets of the wanted ids."""
 
@@ -171,8 +181,11 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, text: str = "text",
         return pairs.join(traits.select(F.col("rep").alias("a"), F.col("t").alias("ta")), "a").join(
             traits.select(F.col("rep").alias("b"), F.col("t").alias("tb")), "b")
 
-    pairs = materialize(with_traits(tokens.select(F.col("least").alias("a"), F.col("rep").alias("b")).where("a != b").distinct())
-                        .where(may_link("ta", "tb", percent)).select("a", "b"))
+    # A pair that meets its smallest member in few tiles is left for the full comparison.
+    pairs = with_traits(tokens.select(F.col("least").alias("a"), F.col("rep").alias("b")).where("a != b")
+                        .groupBy("a", "b").agg(F.count("*").alias("c")))
+    pairs = materialize(pairs.withColumns({"na": F.col("ta.n"), "nb": F.col("tb.n")})
+                        .where(may_link("ta", "tb", percent) & enough_in_common(percent)).select("a", "b"))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         """Whole sets of the wanted documents, made again from their texts."""
@@ -196,7 +209,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, text: str = "text",
                           F.col("rep").alias("b"), F.col("component").alias("cb"), F.col("t").alias("tb"))
     rest = materialize(placed.withColumnsRenamed({"rep": "a", "component": "ca", "t": "ta"}).join(other, ["token", "band"])
                        .where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & may_link("ta", "tb", percent))
-                       .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+                       .groupBy("a", "b", F.col("ta.n").alias("na"), F.col("tb.n").alias("nb")).agg(F.count("*").alias("c"))
+                       .where(enough_in_common(percent)).select("a", "b").join(pairs, ["a", "b"], "left_anti"))
     more = verified(rest, sets_of, percent)
     same_id = members.where("rep is not null and rep != doc").select(F.col("doc").alias("a"), F.col("rep").alias("b"))
     final = components(links.unionByName(more).unionByName(same_id))
