@@ -30,6 +30,7 @@ PERCENT = 80
 BIT_WORDS = 8
 # The most frequent shingles, put last in the common order. The bound changes speed, never the result.
 POPULAR = 1 << 18
+COUNTED_TOGETHER = 4_000_000
 FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 BITS = [f"b{i}" for i in range(BIT_WORDS)]
 
@@ -80,15 +81,26 @@ def per_text(docs: DataFrame, key: str, text: str, make: Callable, schema: str)
     return docs.select(key, text).mapInArrow(run, schema)
 
 
-def popular_shingles(docs: DataFrame, key: str, text: str) -> np.ndarray:
-    """Shingles that many texts share, counted where a slice of texts holds them more than twice."""
+def popular_shingles(docs: DataFrame, text: str) -> np.ndarray:
+    """Shingles that many texts share, counted where a few thousand texts hold them more than twice."""
 
-    def count(_keys, data, bounds):
-        values, counts = np.unique(shingles(data, bounds)[0], return_counts=True)
-        often = counts > 2
-        yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+    def often(values: list[np.ndarray]) -> pa.RecordBatch:
+        distinct, counts = np.unique(np.concatenate(values), return_counts=True)
+        shared = counts > 2
+        return pa.RecordBatch.from_arrays([pa.array(distinct[shared].view(np.int64)), pa.array(counts[shared])], ["shingle", "n"])
 
-    found = per_text(docs, key, text, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            for _, data, bounds in text_slices(batch.column(0)):
+                held.append(shingles(data, bounds)[0])
+                if sum(map(len, held)) > COUNTED_TOGETHER:
+                    yield often(held)
+                    held = []
+        if held:
+            yield often(held)
+
+    found = docs.select(text).mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = found.orderBy(F.desc("n"), "shingle").limit(POPULAR).select("shingle").toArrow()["shingle"]
     return np.sort(top.to_numpy().view(np.uint64))
 
@@ -164,7 +176,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, text: str = "text",
     the same id are joined through it.  Other columns are not read.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    popular = popular_shingles(docs, "doc", "text")
+    popular = popular_shingles(docs, "text")
     found = materialize(profiles(docs, "doc", "text", percent, popular))
     # Equal sets are one: the smallest id speaks for them.
     print_of = ["n", "f0", "f1"]
