@@ -73,7 +73,8 @@ def covers(slugs: DataFrame, representatives: DataFrame, areas: DataFrame, names
                     .when(F.col("row.sexe") == "M", F.lit(MALE_FORM)).otherwise(F.lit(FEMALE_FORM)).alias("form"),
                     F.concat(F.col("prenom"), F.lit(" "), F.col("nom")).alias("name"),
                     F.lit(None).cast("string").alias("communes")))
-    kind = codes.key_kind(F.col("area"))
+    # Area keys are told apart by length alone; they may hold any character.
+    kind = F.when(F.length("area") == 5, F.lit("postal_code")).otherwise(F.lit("department"))
     keyed = areas.select("area", kind.alias("kind"))
     postal = (keyed.filter(F.col("kind") == "postal_code")
               .join(names, F.col("area") == F.col("code_postal"), "left")

@@ -32,10 +32,6 @@ from lectern.session import bounded_broadcast, keep, materialize
 
 DEFAULT_SEED = 42
 QUOTA = ledger_ops.QUOTA
-# Parent-tier shortlist per (department, theme).  Exclusions of one area in
-# one theme never exceed the quota and an area never needs more than the
-# quota, so a shortlist of twice the quota always holds enough free items.
-PARENT_SHORTLIST = 200
 # Leading hash bits used to number shared pools in parallel.
 POOL_BUCKET_BITS = 10
 
@@ -64,6 +60,37 @@ def seeded_draw(eligible_refs: DataFrame, k: int = QUOTA, seed: int | str = DEFA
     return drawn.select("author_zip_code", "theme", "reference")
 
 
+def missing_picks(candidates: DataFrame, held: DataFrame, group: list[str], order: list[Column],
+                  quota: int, need: str) -> DataFrame:
+    """The first ``need`` candidates of each group that its recipient does not hold.
+
+    What a recipient holds of a theme and what it lacks make up the quota, so
+    the first ``quota`` candidates always suffice: they are cut out before
+    anything is compared with the ledger, and only they are shuffled.
+    """
+    first = top_k(candidates, group, order, quota)
+    recipient = [c for c in group if c != "theme"]
+    return top_k(first.join(held, [*recipient, "reference"], "left_anti"), group, order, quota, need)
+
+
+def numbered_pool(pool: DataFrame, group: list[str], seed: int | str,
+                  bucket_bits: int = POOL_BUCKET_BITS) -> tuple[DataFrame, DataFrame]:
+    """Number every group's references in hash order: (group, slot, reference) and (group, size).
+
+    References are numbered inside hash buckets, so no window holds a whole group.
+    """
+    h = draw_order(seed, *[c for c in group if c != "theme"], "reference")
+    keyed = pool.select(*group, "reference", h.alias("_h"),
+                        F.shiftrightunsigned(h, 64 - bucket_bits).alias("_bucket"))
+    counts = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    rank = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy("_h", "reference"))
+    slots = keyed.withColumn("_rank", rank).join(starts, [*group, "_bucket"]).select(
+        *group, "reference", (F.col("_start") + F.col("_rank") - 1).alias("slot"))
+    return slots, counts.groupBy(*group).agg(F.sum("_n").alias("size"))
+
+
 def deal(pool: DataFrame, demand: DataFrame, seed: int | str = DEFAULT_SEED,
          bucket_bits: int = POOL_BUCKET_BITS) -> DataFrame:
     """Share a pool between recipients without giving one item twice.
@@ -132,10 +159,9 @@ def representative_selection(contributions: DataFrame, bridge_rows: DataFrame,
     local_candidates = (eligible_refs
                         .join(bounded_broadcast(links), F.col("author_zip_code") == F.col("code_postal"))
                         .select("nom", "prenom", "theme", "reference")
-                        .join(bounded_broadcast(deficits), ["nom", "prenom", "theme"])
-                        .join(own, ["nom", "prenom", "reference"], "left_anti"))
-    local = top_k(local_candidates, ["nom", "prenom", "theme"],
-                  [draw_order(seed, "nom", "prenom", "reference"), F.col("reference")], quota, "deficit")
+                        .join(bounded_broadcast(deficits), ["nom", "prenom", "theme"]))
+    local = missing_picks(local_candidates, own, ["nom", "prenom", "theme"],
+                          [draw_order(seed, "nom", "prenom", "reference"), F.col("reference")], quota, "deficit")
     local = materialize(local.select("nom", "prenom", "theme", "reference", F.lit("local").alias("tier")))
 
     keys = ["nom", "prenom", "theme"]
@@ -194,26 +220,27 @@ def area_selection(spark: SparkSession, contributions: DataFrame, postal_commune
 
     # Tier 1: postal codes starting with the area key.
     pool = prefix_pool(eligible_refs, _lengths(deficits, "area")).withColumnRenamed("prefix", "area")
-    candidates = (pool.join(bounded_broadcast(deficits), ["area", "theme"])
-                  .join(own, ["area", "reference"], "left_anti"))
-    area_picks = top_k(candidates, ["area", "theme"],
-                       [draw_order(seed, "area", "reference"), F.col("reference")], quota, "deficit")
+    candidates = pool.join(bounded_broadcast(deficits), ["area", "theme"])
+    area_picks = missing_picks(candidates, own, ["area", "theme"],
+                               [draw_order(seed, "area", "reference"), F.col("reference")], quota, "deficit")
     area_picks = materialize(area_picks.select("area", "theme", "reference", F.lit("area").alias("tier")))
 
-    # Tier 2: the parent department's pool, from a shared hash-ordered shortlist.
+    # Tier 2: the parent department's whole pool.  Each area takes a run of slots
+    # that starts at a place of its own and wraps round at the end of the pool.
     remaining = keep(_remaining(deficits, area_picks, ["area", "theme"], "deficit")
                      .select("area", "theme", "need", codes.parent_area(F.col("area")).alias("parent")))
     parents = remaining.select("parent", "theme").distinct()
     parent_pool = (prefix_pool(eligible_refs, _lengths(parents, "parent")).withColumnRenamed("prefix", "parent")
                    .join(bounded_broadcast(parents), ["parent", "theme"]))
-    shortlist = top_k(parent_pool, ["parent", "theme"],
-                      [draw_order(seed, "parent", "reference"), F.col("reference")],
-                      max(PARENT_SHORTLIST, 2 * quota))
+    slots, sizes = numbered_pool(parent_pool, ["parent", "theme"], seed)
     excluded = own.unionByName(area_picks.select("area", "reference"))
-    candidates = (remaining.join(shortlist, ["parent", "theme"])
-                  .join(excluded, ["area", "reference"], "left_anti"))
-    parent_picks = top_k(candidates, ["area", "theme"],
-                         [draw_order(seed, "area", "reference"), F.col("reference")], quota, "need")
+    start = F.pmod(draw_order(seed, "area", "theme"), F.col("size"))
+    run = F.explode(F.sequence(F.lit(0).cast("bigint"), F.least(F.col("size"), F.lit(quota)) - 1))
+    candidates = (remaining.join(sizes, ["parent", "theme"]).withColumn("_start", start).withColumn("_step", run)
+                  .withColumn("slot", (F.col("_start") + F.col("_step")) % F.col("size"))
+                  .join(slots, ["parent", "theme", "slot"]))
+    parent_picks = missing_picks(candidates, excluded, ["area", "theme"],
+                                 [draw_order(seed, "area", "reference"), F.col("reference")], quota, "need")
     parent_picks = materialize(parent_picks.select("area", "theme", "reference", F.lit("parent").alias("tier")))
     for table in (deficits, remaining):
         table.unpersist()

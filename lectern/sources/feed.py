@@ -8,7 +8,10 @@ and documents are kept aside with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions import text
@@ -49,9 +52,26 @@ def _get(v: Column, key: str, type_: str = "string") -> Column:
     return F.try_variant_get(v, f"$.{key}", type_)
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let JSON objects repeat a key (the last value counts) in expressions built meanwhile."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def classify_lines(feed: DataFrame) -> DataFrame:
     """Every line with its status (NULL when it holds documents) and documents."""
-    value = F.try_parse_json(F.col("body"))
+    with repeated_keys_allowed(feed.sparkSession):
+        feed = feed.select("file_name", "line_no", "received_at", "body", F.try_parse_json("body").alias("_value"))
+    value = F.col("_value")
     is_array = F.startswith(F.schema_of_variant(value), F.lit("ARRAY"))
     elements = F.try_variant_get(value, "$", "array<variant>")
     line_status = (F.when(~text.has_text(F.col("body")), F.lit("empty"))

@@ -42,13 +42,22 @@ class _Element:
         return (self.attrs.get("class") or "").split()
 
     def descendants(self):
-        for child in self.children:
+        waiting = self.children[::-1]  # a stack of our own: pages may nest deeply
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, _Element):
                 yield child
-                yield from child.descendants()
+                waiting.extend(reversed(child.children))
 
     def text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.text() for c in self.children)
+        found, waiting = [], self.children[::-1]
+        while waiting:
+            child = waiting.pop()
+            if isinstance(child, str):
+                found.append(child)
+            else:
+                waiting.extend(reversed(child.children))
+        return "".join(found)
 
 
 class _TreeBuilder(HTMLParser):
