@@ -45,6 +45,8 @@ def measures(sources: DataFrame, exponents: list[float]) -> list[tuple[float, fl
         aggregates += [F.sum(weight).alias(f"z{i}"), F.sum(weight * F.log("share") * a).alias(f"e{i}"),
                        (F.max(ratio) / F.min(ratio)).alias(f"r{i}")]
     row = sources.agg(F.log(F.count("*")).alias("most"), *aggregates).first()
+    if row.most is None:  # no documents: any exponent will do
+        return [(1.0, 1.0)] * len(exponents)
     return [((log(row[f"z{i}"]) - row[f"e{i}"] / row[f"z{i}"]) / row.most if row.most else 1.0, row[f"r{i}"])
             for i in range(len(exponents))]
 
