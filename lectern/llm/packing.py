@@ -153,7 +153,8 @@ def pack(docs: DataFrame, cut, capacity: int = SEQUENCE_TOKENS, text: str = "tex
     than the key and the text are not read.
     """
     cut_up = docs.select(F.col(key), cut(F.col(text)).alias("pieces"))
-    pieces = cut_up.select(key, F.posexplode("pieces").alias("piece", "p")).select(key, "piece", "p.*")
+    # No text is without pieces. A plain explode would filter on that, and so tokenize everything twice.
+    pieces = cut_up.select(key, F.posexplode_outer("pieces").alias("piece", "p")).select(key, "piece", "p.*")
     # Numbers are taken after the checkpoint, so they stay when a task runs again.
     pieces = materialize(pieces).withColumn("item", F.monotonically_increasing_id())
     found = assign(pieces.select("item", "length"), capacity).select("item", "sequence")
