@@ -117,7 +117,9 @@ def profiles(docs: DataFrame, key: str, text: str, percent: int, popular: np.nda
         sizes = np.diff(first)
         owners = np.repeat(np.arange(len(sizes)), sizes)
         marks = np.zeros((len(sizes), 64 * BIT_WORDS), bool)
-        marks[owners, (mix(values) % np.uint64(64 * BIT_WORDS)).astype(np.int64)] = True
+        # A bit tells whether an odd number of shingles fell on it, so the bitmaps of large sets differ too.
+        cells, fallen = np.unique(owners * marks.shape[1] + (mix(values) % np.uint64(marks.shape[1])).astype(np.int64), return_counts=True)
+        marks.reshape(-1)[cells[fallen % 2 == 1]] = True
         bits = np.packbits(marks, axis=1).view(np.int64)
         sums = [np.diff(np.append(np.uint64(0), np.cumsum(mix(values + np.uint64(k)), dtype=np.uint64))[first]) for k in (3, 5)]
         # Similar sets share at least percent of either, so they meet before the rest of it is left.
@@ -135,8 +137,9 @@ def profiles(docs: DataFrame, key: str, text: str, percent: int, popular: np.nda
 def may_link(a: str, b: str, percent: int) -> Column:
     """False where sizes or bitmaps prove that two sets are not similar enough.
 
-    Bits that differ come from shingles of one set only, so half of what both
-    sets hold beyond them bounds the overlap.
+    Shingles of both sets cancel out, so every bit that differs comes from a
+    shingle of one set only, and half of what both sets hold beyond such bits
+    bounds the overlap.
     """
     na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
     apart = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in BITS))
