@@ -47,8 +47,8 @@ def _priority(is_feed: bool) -> Column:
                     *[col.alias(name) for col, name in fields])
 
 
-def merge_documents(stored: DataFrame, feed_docs: DataFrame) -> DataFrame:
-    """One row per id over stored rows and feed documents: the winning version."""
+def winning_versions(stored: DataFrame, feed_docs: DataFrame) -> DataFrame:
+    """The winning version of every id, with where in the feed it came from (``from_feed``: if at all)."""
     payload = F.struct(*[F.col(c) for c in CONTRIBUTION_COLUMNS])
     tie = F.xxhash64(*[F.col(c) for c in CONTRIBUTION_COLUMNS])
     stored_side = stored.select("id", F.struct(_priority(False).alias("k"), tie.alias("h"),
@@ -57,7 +57,13 @@ def merge_documents(stored: DataFrame, feed_docs: DataFrame) -> DataFrame:
         "id", F.struct(_priority(True).alias("k"), tie.alias("h"), payload.alias("row")).alias("v"))
     return (stored_side.unionByName(feed_side)
             .groupBy("id").agg(F.max("v").alias("v"))
-            .select("v.row.*"))
+            .select("v.row.*", (F.col("v.k.f") == 1).alias("from_feed"), F.col("v.k.r").alias("received_at"),
+                    F.col("v.k.fn").alias("file_name"), F.col("v.k.ln").alias("line_no"), F.col("v.k.p").alias("position")))
+
+
+def merge_documents(stored: DataFrame, feed_docs: DataFrame) -> DataFrame:
+    """One row per id over stored rows and feed documents: the winning version."""
+    return winning_versions(stored, feed_docs).select(*CONTRIBUTION_COLUMNS)
 
 
 def merge_feed(stored: DataFrame, feed_lines: DataFrame) -> DataFrame:

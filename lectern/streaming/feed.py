@@ -2,10 +2,10 @@
 
 Files of raw feed lines land in a folder; each micro-batch is parsed,
 unusable lines are quarantined, and documents are either appended (the
-parsed-document table) or merged into the bucketed contribution store.
-Every batch writes into its own ``batch_id`` partition or replaces whole
-store buckets, so a batch retried after a failure replaces its own partial
-output, and the stream checkpoint guarantees no line is skipped.
+parsed-document table) or added as versions to the contribution store, whose
+readers choose the winning version of every id.  Every batch writes only into
+its own ``batch_id`` partition, so a batch retried after a failure replaces its
+own partial output, and the stream checkpoint guarantees no line is skipped.
 """
 
 from __future__ import annotations
@@ -16,18 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lectern.functions.json import CONTRIBUTION_COLUMNS
 from lectern.operators import upsert
-from lectern.session import materialize
+from lectern.session import bounded_broadcast
 from lectern.sources import feed as feed_source
+from lectern.tables import table_path
 
 FEED_SCHEMA = "file_name string, line_no bigint, body string, received_at timestamp"
 BATCH_PARTITION = "batch_id"
-BUCKET = "id_bucket"
-# Buckets of the contribution store; a merge rewrites only the buckets its
-# batch touches, so the cost of a batch follows the batch, not the store.
-DEFAULT_STORE_BUCKETS = 64
+# Partition of the rows that a store starts from.
+BASE_BATCH = -1
+VERSION_SCHEMA = (f"{upsert.CONTRIBUTION_SCHEMA}, from_feed boolean, received_at timestamp, "
+                  "file_name string, line_no bigint, position int")
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str | None = None,
+def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Files landing in ``folder`` as a stream, oldest first."""
     reader = spark.readStream.schema(schema)
@@ -38,6 +39,16 @@ def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str |
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, base: str, name: str, schema) -> DataFrame:
+    """A stored table as a stream, whether it is a folder of part files or a single file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    if status.isDirectory():
+        return read_stream(spark, table_path(base, name), schema)
+    # Streams read folders only, so a single file is picked from its folder by name.
+    return read_stream(spark, base, schema, file_glob=path.getName())
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn(BATCH_PARTITION, F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_PARTITION).parquet(path))
@@ -65,42 +76,45 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, {BATCH_PARTITION} bigint").parquet(path).drop(BATCH_PARTITION)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
+def init_store(stored: DataFrame, store_path: str) -> None:
+    """Start a contribution store from stored rows."""
+    none = stored.sparkSession.createDataFrame([], VERSION_SCHEMA)
+    write_batch(upsert.winning_versions(stored, none), store_path, BASE_BATCH)
 
 
-def init_store(stored: DataFrame, store_path: str, buckets: int = DEFAULT_STORE_BUCKETS) -> None:
-    """Write the contribution store: one row per id, partitioned by id bucket."""
-    empty = stored.sparkSession.createDataFrame([], FEED_SCHEMA)
-    merged = upsert.merge_feed(stored, empty)
-    merged.withColumn(BUCKET, _bucket(buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(store_path)
+def _winners(spark: SparkSession, store_path: str) -> DataFrame:
+    versions = read_batches(spark, store_path, VERSION_SCHEMA)
+    return upsert.winning_versions(versions.where(~F.col("from_feed")), versions.where("from_feed"))
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return (spark.read.schema(f"{upsert.CONTRIBUTION_SCHEMA}, {BUCKET} int").parquet(store_path)
-            .select(*CONTRIBUTION_COLUMNS))
+    """One row per id: the winning version, in whatever order the batches arrived."""
+    return _winners(spark, store_path).select(*CONTRIBUTION_COLUMNS)
+
+
+def compact_store(spark: SparkSession, store_path: str, new_path: str) -> None:
+    """Write only the winning versions to a new store folder.
+
+    Stop the stream first.  Once this returns the new folder is complete, and
+    the stream can go on there with the checkpoint it had; the old folder stays
+    as it is.
+    """
+    write_batch(_winners(spark, store_path), new_path, BASE_BATCH)
 
 
-def merge_batch(spark: SparkSession, lines: DataFrame, store_path: str,
-                buckets: int = DEFAULT_STORE_BUCKETS) -> None:
-    """Merge one batch of feed lines into the store, rewriting touched buckets only."""
-    docs = materialize(feed_source.feed_documents(lines).withColumn(BUCKET, _bucket(buckets)))
-    touched = docs.select(BUCKET).distinct()
-    current = (spark.read.schema(f"{upsert.CONTRIBUTION_SCHEMA}, {BUCKET} int").parquet(store_path)
-               .join(F.broadcast(touched), BUCKET, "left_semi"))
-    merged = upsert.merge_documents(current, docs).withColumn(BUCKET, _bucket(buckets))
-    merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(store_path))
+def merge_batch(lines: DataFrame, store_path: str, batch_id: int) -> None:
+    """Add the documents of one batch of feed lines to the store; nothing else is rewritten."""
+    docs = upsert.feed_as_contributions(feed_source.feed_documents(lines))
+    write_batch(docs.withColumn("from_feed", F.lit(True)), store_path, batch_id)
 
 
 def start_feed_merge(stream: DataFrame, store_path: str, quarantine_path: str, checkpoint: str,
-                     buckets: int = DEFAULT_STORE_BUCKETS, available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Keep the contribution store current as feed lines arrive."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(feed_source.quarantine(batch), quarantine_path, batch_id)
-        merge_batch(batch.sparkSession, batch, store_path, buckets)
+        merge_batch(batch, store_path, batch_id)
         batch.unpersist()
 
     return start_batches(stream, handle, checkpoint, available_now)
@@ -125,7 +139,7 @@ def start_district_counts(stored_stream: DataFrame, feed_stream: DataFrame, brid
     count per district.  Each batch replaces the result table with the
     complete counts.
     """
-    links = F.broadcast(bridge_rows.select("dep", "circo", "code_postal").distinct())
+    links = bounded_broadcast(bridge_rows.select("dep", "circo", "code_postal").distinct())
     feed_docs = feed_source.feed_documents(feed_stream).select("id", "author_id", "author_zip_code")
     stored = stored_stream.select("id", "author_id", "author_zip_code")
     keys = district_keys(stored.unionByName(feed_docs), links).dropDuplicates(["dep", "circo", "kind", "value"])
