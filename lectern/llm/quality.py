@@ -17,7 +17,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.session import materialize
+from lectern.session import materialize, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
@@ -194,7 +194,13 @@ def document_quality(docs: DataFrame, text: str = "text", key: str = "doc_id") -
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The documents that pass, with their own columns."""
-    stats = "quality statistics"
-    counted = docs.withColumn(stats, statistics(F.col(text)))
+    """The documents that pass, with their own columns.
+
+    They are stored with their statistics first: counting a text costs far
+    more than reading it again, and both the estimates and the verdicts need
+    the counts.
+    """
+    stats, folder = "quality statistics", scratch_path(docs.sparkSession, "quality")
+    docs.withColumn(stats, statistics(F.col(text))).write.parquet(folder)
+    counted = docs.sparkSession.read.parquet(folder)
     return judge(counted, stats, estimate(counted, stats)).where(F.col(stats)["kept"]).select(*docs.columns)

@@ -93,6 +93,7 @@ def test_quality_rejects_outliers_and_keeps_the_rest(spark, odd):
     assert (got[2000].n_dup_lines, got[2000].n_repeat_words, got[2000].base_failed) == (19, 180, True)
     odd_rows = quality.document_quality(odd).collect()
     assert len(odd_rows) == len(ODD) and sum(r.kept for r in odd_rows) == 2
+    assert sorted(r.doc_id for r in quality.keep_good(odd).collect()) == sorted(r.doc_id for r in odd_rows if r.kept)
     assert quality.keep_good(odd).columns == odd.columns and quality.keep_good(odd.limit(0)).count() == 0
 
 
