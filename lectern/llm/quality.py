@@ -4,8 +4,10 @@ Every document gets a few counts.  Per language and source, the minimum
 covariance determinant (MCD) describes how the transformed counts of ordinary
 documents vary: the mean and covariance of those three quarters of the
 documents whose covariance has the smallest determinant.  Documents far from
-that mean (Mahalanobis distance) are rejected.  All of it is column
-expressions and aggregates; no group is ever gathered into one task.
+that mean (Mahalanobis distance) are rejected.  Where a source has too few
+documents, those of the whole language describe them, and where these are too
+few as well, all documents.  All of it is column expressions and aggregates; no
+group is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.session import materialize, scratch_path
+from lectern.session import bounded_broadcast, materialize, scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 8
@@ -27,7 +29,7 @@ MOST_REPEATED_PERCENT = 30
 # Part of the documents that an estimate rests on, and concentration steps from each start.
 COVERAGE = 0.75
 STEPS = 3
-# Groups with fewer documents have no estimate; their documents are kept.
+# Groups with fewer documents are judged by a wider group's estimate.
 LEAST_GROUP = 100
 # One clean document in so many would be rejected if the statistics were normal.
 FALSE_REJECTS = 1e-7
@@ -134,38 +136,50 @@ def group_keys(docs: DataFrame) -> list[Column]:
             for c in ("lang", "source")]
 
 
+def pools(rows: DataFrame) -> DataFrame:
+    """The pool that each language and source is judged by: [language, source], [language] or [] for all documents."""
+    sizes = rows.groupBy("g_lang", "g_source").agg(F.count("*").alias("n"))
+    depth = F.when(F.col("n") >= LEAST_GROUP, 2).when(F.col("n_lang") >= LEAST_GROUP, 1).otherwise(0)
+    return sizes.join(sizes.groupBy("g_lang").agg(F.sum("n").alias("n_lang")), "g_lang").select(
+        "g_lang", "g_source", F.slice(F.array("g_lang", "g_source"), F.lit(1), depth).alias("pool"))
+
+
 def estimate(docs: DataFrame, stats: str) -> DataFrame:
-    """MCD estimate per language and source from documents with a column of statistics.
+    """MCD estimate for every language and source from documents with a column of statistics.
 
     Two starts (median with median absolute deviations, and mean with
     covariance) are each improved by concentration steps: keep the nearest
     three quarters, estimate again.  The smaller determinant wins.
     """
-    n, keys = len(FEATURES), ["g_lang", "g_source"]
+    n, keys = len(FEATURES), ["pool"]
     rows = docs.where(~fails_limits(F.col(stats))).select(
         *group_keys(docs), *(x.alias(f"x{i}") for i, x in enumerate(features(F.col(stats)))))
     rows = materialize(rows)
-    medians = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), *(F.percentile_approx(f"x{i}", F.lit(0.5), F.lit(1000)).alias(f"m{i}") for i in range(n))
-    ).where(F.col("n") >= LEAST_GROUP).drop("n")
-    spread = rows.join(medians, keys).groupBy(*keys, *(f"m{i}" for i in range(n))).agg(
+    chosen = materialize(pools(rows))
+    # A document counts in each of its pools that some source is judged by.
+    rows = rows.withColumn("pool", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(2)), lambda depth: F.slice(F.array("g_lang", "g_source"), F.lit(1), depth)))).join(
+        bounded_broadcast(chosen.select("pool").distinct()), "pool").select("pool", *(f"x{i}" for i in range(n)))
+    medians = materialize(rows.groupBy(*keys).agg(
+        *(F.percentile_approx(f"x{i}", F.lit(0.5), F.lit(1000)).alias(f"m{i}") for i in range(n))))
+    spread = rows.join(bounded_broadcast(medians), keys).groupBy(*keys, *(f"m{i}" for i in range(n))).agg(
         *(F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), F.lit(0.5), F.lit(1000)).alias(f"s{i}") for i in range(n)))
     first = spread.select(*keys, *(f"m{i}" for i in range(n)), *(
         (F.pow(1.4826 * F.col(f"s{i}"), F.lit(2)) if i == j else F.lit(0.0)).alias(f"c{i}{j}")
         for i in range(n) for j in range(i + 1)))
-    second = moments(rows.join(medians.select(*keys), keys), keys)
+    second = moments(rows, keys)
     keys = ["start", *keys]
     found = materialize(factored(first.withColumn("start", F.lit(0)).unionByName(second.withColumn("start", F.lit(1))), keys))
     for step in range(STEPS + 1):
-        apart = rows.join(found, keys[1:]).withColumn("d", distance([F.col(f"x{i}") for i in range(n)]))
+        apart = rows.join(bounded_broadcast(found), keys[1:]).withColumn("d", distance([F.col(f"x{i}") for i in range(n)]))
         quantiles = apart.groupBy(*keys).agg(
             F.percentile_approx("d", F.array(F.lit(0.5), F.lit(COVERAGE)), F.lit(1000)).alias("q"))
         if step == STEPS:  # the central part varies less than the whole: scale by the median distance
             scale = (F.get("q", F.lit(0)) / chi_square(0.5, n)).alias("scale")
             ranked = found.join(quantiles.select(*keys, scale), keys).groupBy(*keys[1:]).agg(
                 F.min_by(F.struct("scale", *(c for c in found.columns if c not in keys)), F.struct("size", "start")).alias("best"))
-            return materialize(ranked.select(*keys[1:], "best.*"))
-        near = apart.join(quantiles, keys).where(F.col("d") <= F.get("q", F.lit(1)))
+            return materialize(chosen.join(ranked.select("pool", "best.*"), "pool").drop("pool"))
+        near = apart.join(bounded_broadcast(materialize(quantiles)), keys).where(F.col("d") <= F.get("q", F.lit(1)))
         found = materialize(factored(moments(near, keys), keys))
 
 
@@ -176,7 +190,7 @@ def judge(docs: DataFrame, stats: str, estimates: DataFrame) -> DataFrame:
     lang, source = group_keys(docs)
     far = distance(features(F.col(stats))) / F.greatest("scale", F.lit(1.0))
     failed = fails_limits(F.col(stats))
-    return docs.withColumns({"g_lang": lang, "g_source": source}).join(estimates, keys, "left").withColumn(
+    return docs.withColumns({"g_lang": lang, "g_source": source}).join(bounded_broadcast(estimates), keys, "left").withColumn(
         stats, F.struct(f"{stats}.*", failed.alias("base_failed"), far.alias("distance"),
                         (~failed & (F.coalesce(far, F.lit(0.0)) <= limit)).alias("kept"))
     ).select(*docs.columns)
