@@ -1,12 +1,11 @@
 """Best-fit packing of documents into training sequences.
 
-Documents of similar length are placed together, longest first.  In each sweep
-the open gaps and the waiting documents are put in one order of size; every
-document takes the smallest free gap that still holds it, as brackets match:
-a gap opens a level, a document closes the last open one.  Levels follow from
-counts per size, so matching is one shuffle by level, and documents that want
-the same gap are told apart by their rank.  Then gaps shrink, and the next
-sweep starts.
+Documents are placed longest first, each into the smallest gap that still holds
+it; a new sequence is opened only when no gap does.  Lengths are whole numbers up
+to the capacity, so documents of one length are alike, and so are sequences with
+equal gaps: how many documents have each length decides the whole plan, whose
+size does not depend on the number of documents.  A document finds its sequence
+by its rank among those of its length.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ from lectern.session import materialize
 
 SEQUENCE_TOKENS = 2048
 TERMINATOR = 0
-# Documents up to this part of a sequence are placed together in the last sweeps.
-SMALLEST_CLASS = 16
 # Parts in which the documents of one length are ranked.
 PARTS = 64
 PIECES = "array<struct<start:long,length:int,ids_crc32:long>>"
@@ -67,82 +64,64 @@ def token_pieces(tokenizer_file: str, capacity: int = SEQUENCE_TOKENS):
     return cut
 
 
-def with_levels(cards: DataFrame, counts: list) -> DataFrame:
-    """Give every gap and document its bracket level in descending order of size.
+def plan(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Best-fit decreasing for so many documents of each length.
 
-    ``counts`` has a row for each size, kind and part of the cards; sizes are
-    whole numbers up to the capacity, so there are few.  A common length is
-    ranked in parts and is no single task's work.
+    Returns rows (length, rank, sequence, each), ordered: from this rank on,
+    documents of this length fill sequences from this one on, so many in each.
     """
-    starts, level = [], 0
-    for size, waiting, part, n in sorted(counts, key=lambda c: (-c[0], c[1], c[2])):
-        starts.append((size, waiting, part, level))
-        level += -n if waiting else n
-    begin = cards.sparkSession.createDataFrame(starts, "size int, waiting boolean, part int, begin long")
-    rank = F.row_number().over(Window.partitionBy("size", "waiting", "part").orderBy("owner", "slot"))
-    level = F.when(F.col("waiting"), F.col("begin") - rank + 1).otherwise(F.col("begin") + rank)
-    return cards.join(F.broadcast(begin), ["size", "waiting", "part"]).withColumn("level", level)
-
-
-def sweep(waiting: DataFrame, gaps: DataFrame, top: int) -> DataFrame:
-    """Match waiting documents (item, length) of at most ``top`` tokens with gaps (sequence, free, fresh).
-
-    A wide gap offers several slots of ``top`` tokens.  Fresh sequences come
-    last: only documents that no open gap holds start one.
-    """
-    slots = F.greatest(F.lit(1), F.floor(F.col("free") / top)).cast("int")
-    offered = gaps.withColumn("slots", slots).withColumn("slot", F.explode(F.sequence(F.lit(1), F.col("slots"))))
-    room = F.when(F.col("slot") < F.col("slots"), F.lit(top)).otherwise(F.col("free") - (F.col("slots") - 1) * top)
-    offered = offered.select(
-        F.col("sequence").alias("owner"), "slot", F.lit(False).alias("waiting"), room.cast("int").alias("tokens"), "fresh",
-        F.when(F.col("fresh"), F.lit(top + 1)).otherwise(F.least(room, F.lit(top))).cast("int").alias("size"))
-    asked = waiting.select(F.col("item").alias("owner"), F.lit(0).alias("slot"), F.lit(True).alias("waiting"),
-                           F.col("length").alias("tokens"), F.lit(False).alias("fresh"), F.col("length").alias("size"))
-    # On one level gaps and documents take turns, at most one of each per length.
-    level = Window.partitionBy("level").orderBy(F.desc("size"), "waiting")
-    other = F.struct("waiting", "owner", "tokens")
-    cards = offered.unionByName(asked).withColumn("part", F.pmod(F.xxhash64("owner", "slot"), F.lit(PARTS)).cast("int"))
-    counts = cards.groupBy("size", "waiting", "part").count().collect()
-    return with_levels(cards, counts).withColumns(
-        {"last": F.lag(other).over(level), "next": F.lead(other).over(level)}).select(
-        "owner", "waiting", "tokens", "fresh",
-        F.when(F.col("waiting") & ~F.col("last.waiting"), F.col("last.owner")).alias("sequence"),
-        F.when(~F.col("waiting") & F.col("next.waiting"), F.col("next.tokens")).otherwise(0).alias("taken"))
+    gaps: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]  # by free tokens: first sequence, number
+    runs, opened = [], 0
+    for length in sorted(counts, reverse=True):
+        left, rank = counts[length], 0
+        for free in range(length, capacity + 1):
+            each = free // length
+            if free == capacity and left:
+                new = -(-left // each)
+                gaps[free].append((opened, new))
+                opened += new
+            while left and gaps[free]:
+                first, number = gaps[free].pop()
+                full = min(number, left // each)
+                # The last documents may fill a sequence only in part.
+                for used, held in ((full, each), (int(full < number and left > full * each), left - full * each)):
+                    if used:
+                        runs.append((length, rank, first, held))
+                        gaps[free - held * length].append((first, used))
+                        first, number, rank = first + used, number - used, rank + used * held
+                left = counts[length] - rank
+                if number:
+                    gaps[free].append((first, number))
+            if not left:
+                break
+    return np.array(sorted(runs), np.int64).reshape(-1, 4)
 
 
 def assign(items: DataFrame, capacity: int) -> DataFrame:
     """Give every item (item, length up to the capacity) a sequence."""
-    spark = items.sparkSession
-    half = capacity // 2
-    # Two items of more than half a sequence never share one.
-    alone = items.where(F.col("length") > half).withColumn("sequence", F.col("item"))
-    placed = [alone.select("item", "sequence", "length")]
-    gaps = alone.select("sequence", (capacity - F.col("length")).alias("free")).where("free > 0")
-    opened, top = 0, half
-    while top:
-        least = top // 2 if top > capacity // SMALLEST_CLASS else 0
-        waiting = items.where((F.col("length") <= top) & (F.col("length") > least))
-        tries = 0
-        while (left := waiting.agg(F.count("*").alias("n"), F.sum("length").alias("tokens")).first()).n:
-            offered = gaps.withColumn("fresh", F.lit(False))
-            if tries:  # the gaps at hand have been tried: as many new sequences as the rest fills, then surely enough
-                new = -(-left.tokens // capacity) if tries == 1 else -(-left.n // (capacity // top))
-                offered = offered.unionByName(spark.range(opened + 1, opened + new + 1).select(
-                    (-F.col("id")).alias("sequence"), F.lit(capacity).alias("free"), F.lit(True).alias("fresh")))
-                opened += new
-            matched = materialize(sweep(waiting, offered, top))
-            found = matched.where(F.col("waiting") & F.col("sequence").isNotNull())
-            placed.append(found.select(F.col("owner").alias("item"), "sequence", F.col("tokens").alias("length")))
-            waiting = matched.where(F.col("waiting") & F.col("sequence").isNull()).select(
-                F.col("owner").alias("item"), F.col("tokens").alias("length"))
-            gaps = matched.where(~F.col("waiting")).groupBy(F.col("owner").alias("sequence")).agg(
-                F.sum(F.col("tokens") - F.col("taken")).cast("int").alias("free")).where(f"free > 0 and free < {capacity}")
-            tries += 1
-        top = least
-    out = placed[0]
-    for more in placed[1:]:
-        out = out.unionByName(more)
-    return out
+    # A common length is ranked in parts and is no single task's work.
+    items = items.select("item", "length", F.pmod(F.xxhash64("item"), F.lit(PARTS)).cast("int").alias("part"))
+    whole = items.where(F.col("length") == capacity)
+    shorter = items.where(F.col("length") < capacity)
+    sizes = np.zeros((capacity, PARTS), np.int64)
+    for length, part, n in shorter.groupBy("length", "part").count().collect():
+        sizes[length, part] = n
+    before = np.cumsum(sizes, axis=1) - sizes
+    runs = plan({int(n): int(sizes[n].sum()) for n in np.flatnonzero(sizes.any(axis=1))}, capacity)
+    # Length and rank as one number, in the order of the runs.
+    begins = (runs[:, 0] << 48) + runs[:, 1]
+
+    @F.arrow_udf("long")
+    def sequence(length: pa.Array, part: pa.Array, place: pa.Array) -> pa.Array:
+        size = length.to_numpy(zero_copy_only=False).astype(np.int64)
+        rank = before[size, part.to_numpy(zero_copy_only=False)] + place.to_numpy(zero_copy_only=False) - 1
+        run = runs[np.searchsorted(begins, (size << 48) + rank, "right") - 1]
+        return pa.array(run[:, 2] + (rank - run[:, 1]) // run[:, 3])
+
+    place = F.row_number().over(Window.partitionBy("length", "part").orderBy("item"))
+    # Whole sequences are named after their item, the others by negative numbers.
+    return whole.select("item", F.col("item").alias("sequence"), "length").unionByName(
+        shorter.withColumn("place", place).select("item", (-1 - sequence("length", "part", "place")).alias("sequence"), "length"))
 
 
 def pack(docs: DataFrame, cut, capacity: int = SEQUENCE_TOKENS, text: str = "text", key: str = "doc_id") -> DataFrame:
