@@ -1,6 +1,9 @@
 """Licence notices, recognised sentence by sentence.
 
-Texts are cut into sentences and normalised.  Known licence sentences have
+Texts are cut into paragraphs and these into sentences, across line breaks, as
+notices are usually wrapped; a sentence that is not known is tried again from each
+of its lines, as headings have no stop.
+Known licence sentences have
 identifiers; the identifiers found in a document, in order, are matched with
 ordered rules, and each rule that fits names a licence.
 """
@@ -10,19 +13,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+THIS = r"((this|the) (file|work|software|code|program|project|library|package|repository|module|text) is )?"
+# The usual notice of the GPL; some write it as one sentence, some with semicolons.
+FREE = (r"(.* is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e"
+        r"( as published by the free software foundation)?")
 # Known sentences: identifier and normalised wording as a pattern (lower case, single blanks, no punctuation).
 SENTENCES = (
-    ("apache2", r"(this (file|work|software|code) is )?licensed under the apache licen[sc]e version 2( 0)?( the licen[sc]e)?"),
+    ("apache2", THIS + r"licensed under the apache licen[sc]e version 2( 0)?( the licen[sc]e)?"),
     ("apache2-limit", r"you may not use this (file|work|software) except in compliance with the licen[sc]e"),
-    ("mit", r"(this (file|work|software|code) is )?(released|licensed|distributed|available) under the (terms of the )?mit licen[sc]e"),
+    ("mit", THIS + r"(released|licensed|distributed|available) under the (terms of the )?mit licen[sc]e"),
     ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy .*"),
     ("mit-notice", r"the above copyright notice and this permission notice shall be included in all copies .*"),
-    ("gpl", r"(this (file|work|software|program) is )?licensed under the gnu general public licen[sc]e version 3( 0)?"),
-    ("gpl-free", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e .*"),
-    ("gpl-later", r"either version 3 of the licen[sc]e or (at your option )?any later version"),
-    ("cc-by-nc", r"(this (file|work|text) is )?licensed under (a )?(cc by nc|creative commons attribution noncommercial) 4 0.*"),
-    ("cc-by-sa", r"(this (file|work|text) is )?licensed under (a )?(cc by sa|creative commons attribution sharealike) 4 0.*"),
-    ("cc-by", r"(this (file|work|text) is )?licensed under (a )?(cc by|creative commons attribution) 4 0( international)?( licen[sc]e)?"),
+    ("gpl", THIS + r"licensed under the gnu general public licen[sc]e version 3( 0)?"),
+    ("gpl-free-3-later", FREE + r" (either )?version 3( 0)?( of the licen[sc]e)? or (at your option )?any later version"),
+    ("gpl-free-2-later", FREE + r" (either )?version 2( 0)?( of the licen[sc]e)? or (at your option )?any later version"),
+    ("gpl-free-3", FREE + r" version 3\b.*"),
+    ("gpl-free-2", FREE + r" version 2\b.*"),
+    ("gpl-free", FREE + r"( .*)?"),
+    ("gpl-later", r"either version 3( of the licen[sc]e)? or (at your option )?any later version"),
+    ("gpl-2-later", r"either version 2( of the licen[sc]e)? or (at your option )?any later version"),
+    ("cc-by-nc", THIS + r"licensed under (a )?(cc by nc|creative commons attribution noncommercial) 4 0.*"),
+    ("cc-by-sa", THIS + r"licensed under (a )?(cc by sa|creative commons attribution sharealike) 4 0.*"),
+    ("cc-by", THIS + r"licensed under (a )?(cc by|creative commons attribution) 4 0( international)?( licen[sc]e)?"),
     ("bsd-use", r"redistribution and use in source and binary forms with or without modification are permitted .*"),
     ("bsd-name", r"neither the name of .* may be used to endorse or promote products .*"),
     ("reserved", r"all rights reserved"),
@@ -35,7 +47,14 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit",)),
+    ("GPL-3.0-or-later", ("gpl-free-3-later",)),
+    ("GPL-2.0-or-later", ("gpl-free-2-later",)),
+    ("GPL-3.0", ("gpl-free-3",)),
+    ("GPL-2.0", ("gpl-free-2",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-later")),
+    ("GPL-2.0-or-later", ("gpl-free", "gpl-2-later")),
+    # Without a version, any published one may be chosen.
+    ("GPL-1.0-or-later", ("gpl-free",)),
     ("GPL-3.0", ("gpl",)),
     ("BSD-3-Clause", ("bsd-use", "bsd-name")),
     ("BSD-2-Clause", ("bsd-use",)),
@@ -45,9 +64,13 @@ RULES = (
     ("LicenseRef-all-rights-reserved", ("reserved",)),
 )
 # Words of which every known sentence holds one: others are not normalised.
-CUES = r"(?i)licen[sc]ed|licen[sc]e|permission|copyright|redistribut|endorse|rights reserved"
-# A sentence ends at a line break or at a stop before white space.
-SENTENCE_END = r"\n+|(?<=[.!?;])\s+"
+CUES = r"(?i)licen[sc]ed|licen[sc]e|permission|copyright|redistribut|endorse|rights\s+reserved|any\s+later\s+version"
+# Comment marks at the begin of a line.
+MARKS = r"(?m)^[ \t]*(?:(?:[/*#;%!>|]+|--+|<!--|(?:rem|REM|dnl)\b)[ \t]*)+"
+# Known sentences take fewer lines than this.
+NOTICE_LINES = 16
+# A sentence ends at an empty line or at a stop before white space.
+SENTENCE_END = r"\r?\n[ \t\r]*\n\s*|(?<=[.!?;])\s+"
 
 
 def normalise(sentence: Column) -> Column:
@@ -59,7 +82,7 @@ def sentence_id(sentence: Column) -> Column:
     """The identifier of a normalised sentence, or null."""
     found = F.lit(None).cast("string")
     for name, pattern in reversed(SENTENCES):
-        found = F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(found)
+        found = F.when(sentence.rlike(f"^(?:[0-9]+ )?(?:{pattern})$"), F.lit(name)).otherwise(found)
     return found
 
 
@@ -80,12 +103,25 @@ def find_licences(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     number, identifier and wording).  A text that is null, empty or without a
     notice has empty lists; repeated rows stay; other columns are not read.
     """
-    sentences = F.split(F.coalesce(F.col(text), F.lit("")), SENTENCE_END)
+    def identified(number: Column, wordings: Column) -> Column:
+        """Those of the wordings that are known, with the number of their sentence."""
+        plain = F.transform(F.filter(wordings, lambda w: w.rlike(CUES)), lambda w: F.struct(w.alias("wording"), normalise(w).alias("plain")))
+        return F.filter(F.transform(plain, lambda s: F.struct(
+            number.alias("sentence"), sentence_id(s["plain"]).alias("id"), s["wording"].alias("wording"))), lambda s: s["id"].isNotNull())
+
+    def by_line(number: Column, lines: Column) -> Column:
+        """What is known of the text from each line on, or else of the line alone."""
+        return F.flatten(F.transform(lines, lambda line, i: F.slice(identified(
+            number, F.array(F.array_join(F.slice(lines, i + 1, NOTICE_LINES), "\n"), line)), 1, 1)))
+
+    sentences = F.split(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), MARKS, ""), SENTENCE_END)
     cued = F.filter(F.transform(sentences, lambda s, i: F.struct(i.alias("sentence"), s.alias("wording"))),
                     lambda s: s["wording"].rlike(CUES))
-    known = F.filter(F.transform(F.when(F.col(text).rlike(CUES), cued), lambda s: F.struct(
-        s["sentence"].alias("sentence"), sentence_id(normalise(s["wording"])).alias("id"), s["wording"].alias("wording"))),
-        lambda s: s["id"].isNotNull())
+    whole = F.transform(F.when(F.col(text).rlike(CUES), cued), lambda s: F.struct(
+        s.alias("s"), identified(s["sentence"], F.array(s["wording"])).alias("found")))
+    known = F.flatten(F.transform(whole, lambda w: F.when(
+        (F.size(w["found"]) > 0) | ~w["s"]["wording"].contains("\n"), w["found"]).otherwise(
+        by_line(w["s"]["sentence"], F.split(w["s"]["wording"], r"\s*\n\s*")))))
     empty = F.from_json(F.lit("[]"), "array<struct<sentence:int,id:string,wording:string>>")
     noted = docs.select(key, F.coalesce(known, empty).alias("notices"))
     sequence = F.concat(F.lit(""), F.array_join(F.transform("notices", lambda s: F.concat(F.lit("<"), s["id"], F.lit(">"))), ""))
