@@ -22,7 +22,8 @@ DOMAIN_RULES = (
 # Patterns over host and path for what no domain list names: action, expression, words it needs.
 PATTERN_RULES = (
     ("block", r"(^|[.-])spam-[^/]*", "spam"),
-    ("block", r"(^|[.-])(?:cheap|buy)-pills?\b", "pills"),
+    ("block", r"(^|[.-])(?:cheap|buy)-pill\b", "pill"),
+    ("block", r"(^|[.-])(?:cheap|buy)-pills\b", "pills"),
     ("block", r"(^|[.-])casino[.-]", "casino"),
     ("block", r"(^|[.-])porn[.-]", "porn"),
     ("block", r"(^|[.-])xxx[.-]", "xxx"),

@@ -145,7 +145,8 @@ def test_mixture_is_balanced_and_complete(spark, odd):
 @pytest.mark.parametrize("url, rule, verdict", [
     ("http://A.net/x", "net/", "block"), ("http://net", None, "allow"), ("x://www.example.net/en/1?q", "example.net/en/", "allow"),
     ("x://notexample.net/en/", "net/", "block"), ("x://example.com/de", None, "allow"), (None, None, "allow"), ("no scheme", None, "allow"),
-    ("http://spam-farm.example.com/", None, "block")])
+    ("http://spam-farm.example.com/", None, "block"), ("http://cheap-pill.example/", None, "block"),
+    ("http://buy-pills.example/", None, "block")])
 def test_url_rules(spark, url, rule, verdict):
     pages = spark.createDataFrame([(1, url)], "page_id long, url string")
     row = urls.judge_urls(pages, urls.default_rules(spark)).first()
