@@ -1,16 +1,17 @@
-"""Katz backoff language model.
-
-Word pairs are counted over classes: each of the most frequent words is a
-class, all others share one.  Good-Turing discounts take a part of the rare
-pairs' probability, and each context spreads exactly that part over the classes
-it was not seen with.  A word of the shared class has its own probability
-inside the class, from counts of all words of the corpus.
+"""Katz backoff language model over word n-grams.
+
+Every distinct n-gram of the corpus is a row of a table, with its count in the
+training texts; tables are partitioned by n-gram or context and grow with the
+corpus.  Good-Turing discounts take a part of the rare n-grams' probability, and
+each context spreads exactly that part over the words it was not seen with, in
+proportion to the model of the next lower order.  An n-gram's probability does
+not depend on the document, so it is worked out once, order by order, and then
+joined to the documents that hold it.
 """
 
 from __future__ import annotations
 
 from math import log10
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,10 @@ from pyspark.sql import functions as F
 from lectern.llm.segments import mix, text_slices, words
 from lectern.session import materialize
 
-# Words with a class of their own. The pair table is at most the square of this.
-CLASSES = 2048
+# Words in the longest n-grams.
+ORDER = 3
 # Counts above this are not discounted.
 RELIABLE = 5
-# Words whose counts every task holds; the others' are joined.
-FREQUENT = 1 << 19
 BASE_EXTRA = 0.1
 END = int(mix(np.array([2], np.uint64)).view(np.int64)[0])
 
@@ -41,84 +40,74 @@ def held_out(key: str) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
-def counted(texts: DataFrame, code, name: str) -> DataFrame:
-    """Sum up what ``code(tokens, first)`` gives for every slice of texts."""
+def ngrams(found: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every token the hashes of the n-gram it ends, of the words before it, and of the n-gram without its first word.
 
-    def run(batches):
-        for batch in batches:
-            for _, data, bounds in text_slices(batch.column(0)):
-                found, n = np.unique(code(*tokens(data, bounds)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], [name, "n"])
+    A text begins after end tokens.
+    """
+    place = np.arange(len(found)) - np.repeat(first[:-1], np.diff(first))
 
-    return texts.mapInArrow(run, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
+    def joined(oldest: int, newest: int) -> np.ndarray:
+        """Hash of the words from ``oldest`` to ``newest`` places back."""
+        out = np.zeros(len(found), np.uint64)
+        for back in range(oldest, newest - 1, -1):
+            word = np.where(place >= back, np.roll(found, back), END).view(np.uint64)
+            out = word if back == oldest else mix(out * np.uint64(0x9E3779B97F4A7C15) + word)
+        return out.view(np.int64)
 
+    return joined(order - 1, 0), joined(order - 1, 1), joined(order - 2, 0)
 
-class Vocabulary(NamedTuple):
-    """Sorted hashes of the words with own classes; the class after them is that of all others."""
 
-    words: np.ndarray
+def ngram_counts(docs: DataFrame, order: int) -> DataFrame:
+    """All distinct n-grams of texts (taught, text): gram, context, lower, and n, the count in taught texts."""
 
-    def classes(self, found: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(found), np.int64)
-        at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
-        return np.where(self.words[at] == found, at, len(self.words))
+    def run(batches):
+        for batch in batches:
+            taught = batch.column(0).fill_null(False).to_numpy(zero_copy_only=False)
+            for row, data, bounds in text_slices(batch.column(1)):
+                found, first = tokens(data, bounds)
+                gram, context, lower = ngrams(found, first, order)
+                gram, at, which = np.unique(gram, return_index=True, return_inverse=True)
+                counts = np.bincount(which, np.repeat(taught[row:row + len(first) - 1], np.diff(first)), len(gram))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (gram, context[at], lower[at], counts.astype(np.int64))], ["gram", "context", "lower", "n"])
 
-    def pairs(self, found: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Context and class of every token as one number; a text begins after an end token."""
-        classes = self.classes(found)
-        before = np.empty_like(classes)
-        before[1:] = classes[:-1]
-        before[first[:-1]] = self.classes(np.array([END]))[0]
-        return before * (len(self.words) + 1) + classes
+    return docs.mapInArrow(run, "gram long, context long, lower long, n long").groupBy("gram").agg(
+        F.min("context").alias("context"), F.min("lower").alias("lower"), F.sum("n").alias("n"))
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """Good-Turing factors for counts from 0 to RELIABLE, by Katz's formula.
+def discounts(times: dict[int, int]) -> list[float]:
+    """Good-Turing factors for counts from 0 to RELIABLE, by Katz's formula, from the number of n-grams with each count.
 
     Where the counts of counts are too few or too uneven for it, half an
     occurrence is taken off instead.
     """
-    times = np.array([np.count_nonzero(counts == r) for r in range(RELIABLE + 2)], float)
-    out = np.ones(RELIABLE + 1)
+    out = [1.0]
     for r in range(1, RELIABLE + 1):
         value = 0.0
-        if times[1] and times[r]:
-            share = (RELIABLE + 1) * times[RELIABLE + 1] / times[1]
-            value = ((r + 1) * times[r + 1] / (r * times[r]) - share) / (1 - share) if share < 1 else 0.0
-        out[r] = value if 0 < value < 1 else (r - 0.5) / r
+        if times.get(1) and times.get(r):
+            share = (RELIABLE + 1) * times.get(RELIABLE + 1, 0) / times[1]
+            value = ((r + 1) * times.get(r + 1, 0) / (r * times[r]) - share) / (1 - share) if share < 1 else 0.0
+        out.append(value if 0 < value < 1 else (r - 0.5) / r)
     return out
 
 
-def backoff_table(pairs: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
-    """log10 P(class | context) for all classes; every row sums to 1.
+def with_order(counts: DataFrame, lower: DataFrame) -> DataFrame:
+    """Probabilities (gram, p, seen) of n-grams, from their counts and those of the next lower order.
 
-    Unseen classes get what the discounts leave, in proportion to their share
-    of all tokens (one more token counted for the last class, so that unknown
-    words stay possible).
+    ``seen`` is the training count of the last word.
     """
-    table = np.zeros((classes, classes))
-    table.reshape(-1)[pairs] = counts
-    single = table.sum(axis=0)
-    single[-1] += 1
-    single = np.maximum(single, 1e-3)  # a class that only a context shows
-    single /= single.sum()
-    factors = discounts(counts)
-    out = np.empty((classes, classes), np.float32)
-    for context, row in enumerate(table):
-        total, seen = row.sum(), row > 0
-        if not total:
-            out[context] = np.log10(single)
-            continue
-        kept = row * np.where(row <= RELIABLE, factors[np.minimum(row, RELIABLE).astype(int)], 1.0) / total
-        if seen.all():
-            kept /= kept.sum()
-        else:
-            if kept.sum() > 1 - 1e-9:  # nothing was discounted: leave half an occurrence
-                kept *= 1 - 0.5 / total
-            kept = np.where(seen, kept, single * (1 - kept.sum()) / single[~seen].sum())
-        out[context] = np.log10(kept)
-    return out
+    grams = materialize(counts.join(lower.select(F.col("gram").alias("lower"), F.col("p").alias("lower_p"), "seen"), "lower").drop("lower"))
+    times = dict(grams.where(F.col("n").between(1, RELIABLE + 1)).groupBy("n").agg(F.count("*")).collect())
+    factor = F.coalesce(F.get(F.array(*map(F.lit, discounts(times))), F.col("n").cast("int")), F.lit(1.0))
+    contexts = grams.where("n > 0").groupBy("context").agg(
+        F.sum("n").alias("total"), F.sum(factor * F.col("n")).alias("kept"), F.sum("lower_p").alias("covered"))
+    # Where nothing was discounted, half an occurrence is left for other words.
+    kept = F.least(F.col("kept"), F.col("total") - 0.5)
+    contexts = contexts.select("context", (kept / F.col("kept") / F.col("total")).alias("scale"),
+                               ((1 - kept / F.col("total")) / (1 - F.col("covered"))).alias("backoff"))
+    return grams.join(contexts, "context", "left").select("gram", F.when(F.col("n") > 0, factor * F.col("n") * F.col("scale")).otherwise(
+        F.coalesce("backoff", F.lit(1.0)) * F.col("lower_p")).alias("p"), "seen")
 
 
 def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -129,63 +118,34 @@ def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc
     log10 probability of the text.  A null or empty text is its end token;
     repeated rows are learnt and scored once each; other columns are not read.
     """
-    taught = docs.where(training).select(text)
-    single = materialize(counted(taught, lambda found, first: found, "word"))
-    top = single.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent, held = top["word"].to_numpy(), top["n"].to_numpy()
-    vocabulary = Vocabulary(np.sort(frequent[:CLASSES]))
-    order = np.argsort(frequent)
-    frequent, held = frequent[order], held[order]
-    rare = single.where(F.col("n") <= (int(held.min()) if len(held) == FREQUENT else 0))
-    totals = single.agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.count_if(F.col("n") == 1).alias("once")).first()
-    n, types, once = totals.n or 0, totals.types, totals.once
-    pairs = counted(taught, vocabulary.pairs, "pair").toArrow()
-    classes = len(vocabulary.words) + 1
-    table = backoff_table(pairs["pair"].to_numpy(), pairs["n"].to_numpy(), classes)
-    others = n - int(held[np.isin(frequent, vocabulary.words)].sum())
-    # Inside the shared class, words seen once stand for those never seen.
-    unseen = min(0.5, once / others) if others else 1.0
-    floor = log10(BASE_EXTRA / (n + BASE_EXTRA * (types + 1)))
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table, frequent, held))
-
-    def parts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Base score of words with these counts, and their score inside the shared class."""
-        base = np.log10((counts + BASE_EXTRA) / (n + BASE_EXTRA * (types + 1)))
-        inside = np.where(counts > 0, np.log10(np.maximum(counts, 1) * ((1 - unseen) / max(others, 1))), log10(unseen) if unseen else 0.0)
-        return base, inside
+    texts = docs.select(training.alias("taught"), F.col(text).alias("text"))
+    single = materialize(ngram_counts(texts, 1).select("gram", "n"))
+    totals = single.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("types"), F.count_if(F.col("n") == 1).alias("once")).first()
+    n, types = totals.n or 0, totals.types
+    # Words seen once stand for those never seen.
+    unknown = min(0.5, max(totals.once, 1) / (n + 1)) if n else 1.0
+    scored = single.select("gram", F.when(F.col("n") > 0, F.col("n") * ((1 - unknown) / max(n, 1))).otherwise(unknown).alias("p"),
+                           F.col("n").alias("seen"))
+    for order in range(2, ORDER + 1):
+        scored = with_order(ngram_counts(texts, order), scored)
 
     def run(batches):
-        vocabulary, table, frequent, held = shared.value
-        flat = table.reshape(-1)
         for batch in batches:
-            for row, data, bounds in text_slices(batch.column(1)):
+            for row, data, bounds in text_slices(batch.column(2)):
                 found, first = tokens(data, bounds)
-                logs = flat[vocabulary.pairs(found, first)].astype(np.float64)
-                distinct, which = np.unique(found, return_inverse=True)
-                at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
-                known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
-                base, inside = parts(held[at] if len(frequent) else np.zeros(len(distinct)))
-                inside = np.where(vocabulary.classes(distinct) < len(vocabulary.words), 0.0, inside)
-                # Words without a count here are joined later; until then they add nothing.
-                sums = [np.add.reduceat(x, first[:-1]) for x in
-                        (np.where(known, base, 0)[which], logs + np.where(known, inside, 0)[which], known[which].astype(np.int64))]
-                open_at = np.flatnonzero(~known[which])
+                gram, owner = ngrams(found, first, ORDER)[0], np.repeat(np.arange(len(first) - 1), np.diff(first))
+                # Each document's distinct n-grams.
+                _, at, times = np.unique(mix(gram.view(np.uint64) + mix(owner.astype(np.uint64))), return_index=True, return_counts=True)
+                rows = pa.array(row + owner[at])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(bounds) - 1), pa.array(np.diff(first)), *map(pa.array, sums),
-                     pa.ListArray.from_arrays(pa.array(np.searchsorted(open_at, first).astype(np.int32)), pa.array(found[open_at]))],
-                    ["key", "n_tokens", "base", "score", "known", "open"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(gram[at]), pa.array(times)], ["row", "key", "gram", "times"])
 
     kind = docs.schema[key].dataType.simpleString()
-    scored = materialize(docs.select(key, text).mapInArrow(
-        run, f"key {kind}, n_tokens long, base double, score double, known long, open array<long>")).withColumn(
-        "row", F.monotonically_increasing_id())
-    count = F.coalesce("n", F.lit(0)).cast("double")
-    looked_up = scored.select("row", F.explode("open").alias("word")).join(rare.select("word", "n"), "word", "left").groupBy("row").agg(
-        F.sum(F.log10(count + BASE_EXTRA) - log10(n + BASE_EXTRA * (types + 1)) if n else F.lit(floor)).alias("more_base"),
-        F.sum(F.when(count > 0, F.log10(F.greatest(count, F.lit(1.0))) + log10((1 - unseen) / max(others, 1) or 1))
-              .otherwise(log10(unseen) if unseen else 0.0)).alias("more"),
-        F.count("n").alias("more_known"))
-    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.join(looked_up, "row", "left").select(
-        F.col("key").alias(key), "n_tokens", plus("known", "more_known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        plus("base", "more_base").alias("base_score"), plus("score", "more").alias("score"))
+    held = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
+        run, f"row long, key {kind}, gram long, times long")
+    base = F.log10((F.col("seen") + BASE_EXTRA) / (n + BASE_EXTRA * (types + 1)))
+    known = scored.select("gram", F.log10("p").alias("score"), base.alias("base"), (F.col("seen") > 0).cast("long").alias("known"))
+    total = lambda c: F.sum(F.col("times") * F.col(c))
+    return held.join(known, "gram").groupBy("row", "key").agg(
+        F.sum("times").alias("n_tokens"), total("known").alias("n_known"), total("base").alias("base_score"), total("score").alias("score")).select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
