@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm import (
-    katz, licences, mixing, neighbours, packing, personal, pieces, quality, similar, urls)
+    divergence, katz, licences, mixing, neighbours, packing, personal, pieces, quality, resampling, similar, urls, vector_copies)
 from lectern.tables import read_table
 
 # Longest text, in tokens, that fits a training context of the usual size.
@@ -70,3 +70,18 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     docs = read_table(spark, base, "documents")
     return katz.score(docs, ~katz.held_out("doc_id")).withColumn("held_out", katz.held_out("doc_id"))
+
+
+def importance_draw(spark: SparkSession, base: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words look like the benchmark's."""
+    return resampling.resample(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far each source's words are from its language's other sources, and its most telling terms."""
+    return divergence.divergence(read_table(spark, base, "documents"))
+
+
+def vector_near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.98 or more, and which one of each stays."""
+    return vector_copies.near_groups(read_table(spark, base, "embeddings"))
