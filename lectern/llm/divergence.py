@@ -29,6 +29,8 @@ TURN_BYTES = 128 << 20
 # Counters are passed on when they take so many bytes.
 COUNTER_BYTES = 64 << 20
 LEVELS = 32
+# Slots whose counts are compared in one task.
+SPAN = 4096
 SCALE = 1000  # three steps make a share out of 1,000,000,000
 
 
@@ -239,15 +241,18 @@ def divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top: int
         wanted = spark.createDataFrame(turn, "lang string, shard long")
         some = count_slots(docs, shards.join(F.broadcast(wanted), ["lang", "shard"], "left_semi").toArrow())
         counted = some if counted is None else counted.unionByName(some)
-    counted = materialize(counted.groupBy("lang", "source", "shard", "slot").agg(F.sum("n").alias("n")))
+    counted = materialize(counted.groupBy("lang", "source", "shard", "slot").agg(F.sum("n").alias("n")).select(
+        "lang", "source", "shard", F.floor(F.col("slot") / SPAN).alias("span"), F.pmod("slot", F.lit(SPAN)).alias("slot"), "n"))
 
     # The result has a row for every two sources of a language, so a list of its sources is small beside it.
     totals = counted.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").groupBy("lang").agg(
         F.sort_array(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"))
     terms = shards.groupBy("lang").agg(F.sum(F.size("terms")).alias("kept"))
-    frames = sources.join(terms, "lang", "left").join(shards.select("lang", "shard", "terms"), "lang", "left").select(
-        "lang", F.coalesce("shard", F.lit(0)).alias("shard"), "terms", "sources", F.coalesce("kept", F.lit(0)).alias("kept"))
+    spans = shards.select("lang", "shard", "terms", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.size("terms") - 1) / SPAN))).alias("span"))
+    spans = spans.withColumn("terms", F.slice("terms", (F.col("span") * SPAN + 1).cast("int"), F.lit(SPAN)))
+    frames = sources.join(terms, "lang", "left").join(spans, "lang", "left").select(
+        "lang", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("shard", "span")), "terms", "sources", F.coalesce("kept", F.lit(0)).alias("kept"))
 
     def compare(counts: pa.Table, frame: pa.Table) -> pa.Table:
         name, names = frame["lang"][0].as_py(), [s["source"] for s in frame["sources"][0].as_py()]
@@ -261,25 +266,16 @@ def divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top: int
             slot, n = counts["slot"].to_numpy(), counts["n"].to_numpy()
             alphabet = np.empty(len(vocabulary), np.int64)
             alphabet[pc.sort_indices(vocabulary).to_numpy()] = np.arange(len(vocabulary))
-            order = np.argsort(slot, kind="stable")
-            step = max(1, (4 << 20) // len(names))  # terms at a time, for bounded memory
-            tops: list[list[np.ndarray]] = [[np.zeros((2, 0), np.int64)] for _ in names]
-            for start in range(0, len(vocabulary), step):
-                some = order[slice(*np.searchsorted(slot[order], [start, start + step]))]
-                grid = np.zeros((len(names), min(step, len(vocabulary) - start)), np.int64)
-                grid[of[some], slot[some] - start] = n[some]
-                p = shares(grid + 2, total[:, None] + 2 * kept_terms)
-                q = shares(grid.sum(axis=0) + 2, np.int64(total.sum() + 2 * kept_terms))
-                for i in range(len(names)):
-                    apart[i, i + 1:] += gap(p[i], p[i + 1:]).sum(axis=1)
-                    more = np.flatnonzero((grid[i] > 0) & (p[i] > q))
-                    value = gap(p[i, more], q[more])
-                    first = np.lexsort((alphabet[start + more], -value))[:top]
-                    tops[i].append(np.stack([start + more[first], value[first]]))
-            for i, found in enumerate(tops):
-                at, value = np.concatenate(found, axis=1)
-                first = np.lexsort((alphabet[at], -value))[:top]
-                best += [(names[i], "term", vocabulary[int(at[f])].as_py(), int(value[f])) for f in first]
+            grid = np.zeros((len(names), len(vocabulary)), np.int64)
+            grid[of, slot] = n
+            p = shares(grid + 2, total[:, None] + 2 * kept_terms)
+            q = shares(grid.sum(axis=0) + 2, np.int64(total.sum() + 2 * kept_terms))
+            for i, source_name in enumerate(names):
+                apart[i, i + 1:] = gap(p[i], p[i + 1:]).sum(axis=1)
+                more = np.flatnonzero((grid[i] > 0) & (p[i] > q))
+                value = gap(p[i, more], q[more])
+                first = np.lexsort((alphabet[more], -value))[:top]
+                best += [(source_name, "term", vocabulary[int(more[f])].as_py(), int(value[f])) for f in first]
         apart += apart.T
         pairs = [(a, "pair", b, int(apart[i, j])) for i, a in enumerate(names) for j, b in enumerate(names) if i != j]
         columns = list(zip(*pairs, *best)) or [()] * 4
@@ -287,7 +283,7 @@ def divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top: int
                          "part": pa.array(columns[1], pa.string()), "item": pa.array(columns[2], pa.string()),
                          "value": pa.array(columns[3], pa.int64())})
 
-    found = counted.groupBy("lang", "shard").cogroup(frames.groupBy("lang", "shard")).applyInArrow(
+    found = counted.groupBy("lang", "shard", "span").cogroup(frames.groupBy("lang", "shard", "span")).applyInArrow(
         compare, "lang string, source string, part string, item string, value long")
     found = found.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))

@@ -135,5 +135,11 @@ def mixture_plan(docs: DataFrame, key: str = "doc_id", text: str = "text", sourc
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mixture with their own columns; one used twice is there twice."""
-    return mix(docs).select(*docs.columns)
+    """The documents of the mixture with their own columns; one used twice is there twice.
+
+    Missing texts, missing sources and repeated rows are handled as in :func:`mix`.
+    """
+    # Each row travels whole in one column, so its columns may have any names.
+    rows = docs.select(F.struct("*").alias("document"), *(c for c in ("doc_id", "source") if c in docs.columns),
+                       n_words(F.col("text")).alias("words"), F.xxhash64("text").alias("text hash"))
+    return mix(rows, tokens=F.col("words"), text="text hash").select("document.*")

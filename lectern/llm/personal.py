@@ -106,9 +106,12 @@ def find_spans(text: str) -> list[Span]:
             pattern, start = {"://": (LOGIN, at), "account": (ACCOUNT, last + 1), "secret": (SECRET, last + 1)}[kind]
             if (m := pattern.match(text, start)) and (kind != "account" or m[1][0].isdigit() or valid_iban(m[1])):
                 late.append(Span("login" if kind == "://" else kind, *m.span(1)))
-    for span in late:  # what a base kind or an earlier find covers is known already
-        if not any(s.start < span.end and span.start < s.end for s in spans):
-            spans.append(span)
+    covered = bytearray(len(text) if late else 0)
+    for span in spans[:] + late if late else ():  # what a base kind or an earlier find covers is known already
+        if span.kind in BASE_KINDS or covered.find(1, span.start, span.end) < 0:
+            covered[span.start:span.end] = b"\1" * (span.end - span.start)
+            if span.kind not in BASE_KINDS:
+                spans.append(span)
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 

@@ -23,6 +23,8 @@ from lectern.llm.segments import pre_tokens, text_slices
 
 # Distinct pre-tokens that a Python worker remembers before it starts afresh.
 REMEMBERED = 2_000_000
+# Texts are cut into pre-tokens in slices of this size: a slice takes many times its size in memory.
+SLICE_BYTES = 256 << 10
 
 
 class PieceTable:
@@ -72,7 +74,7 @@ class PieceTable:
 
     def texts(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per slice: its first row, the slot of every pre-token, and each text's first one."""
-        for row, data, bounds in text_slices(texts):
+        for row, data, bounds in text_slices(texts, SLICE_BYTES):
             found, starts, text = pre_tokens(data, bounds)
             distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
             ends = np.append(starts[1:], len(text))

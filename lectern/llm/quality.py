@@ -210,11 +210,14 @@ def document_quality(docs: DataFrame, text: str = "text", key: str = "doc_id") -
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass, with their own columns.
 
-    They are stored with their statistics first: counting a text costs far
+    A null or empty text has no words and goes; repeated rows stay or go
+    together.  The documents are stored with their statistics first: counting a text costs far
     more than reading it again, and both the estimates and the verdicts need
     the counts.
     """
     stats, folder = "quality statistics", scratch_path(docs.sparkSession, "quality")
-    docs.withColumn(stats, statistics(F.col(text))).write.parquet(folder)
+    # Each row travels whole in one column, so its columns may have any names.
+    docs.select(F.struct("*").alias("document"), *(c for c in ("lang", "source") if c in docs.columns),
+                statistics(F.col(text)).alias(stats)).write.parquet(folder)
     counted = docs.sparkSession.read.parquet(folder)
-    return judge(counted, stats, estimate(counted, stats)).where(F.col(stats)["kept"]).select(*docs.columns)
+    return judge(counted, stats, estimate(counted, stats)).where(F.col(stats)["kept"]).select("document.*")

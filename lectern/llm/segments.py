@@ -111,13 +111,18 @@ def _classes() -> np.ndarray:
     from tokenizers import pre_tokenizers
 
     table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
-    points = [c for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000]
-    text, at = "".join(map(chr, points)), np.array(points)
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, text):
-            table[at[run.start():run.end()]] = kind
-    # Newer letters and numbers count as such only if the tokenizer knows them.
-    new = [c for c in points if table[c] in (LETTER, NUMBER) and unicodedata.category(chr(c)) == "Cn"]
+    kinds = [(kind, regex.compile(pattern)) for kind, pattern in (
+        (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+"))]
+    new = []
+    for start in range(0, sys.maxunicode + 1, 2048):  # in blocks, of which surrogates fill one: every worker builds this
+        if start == 0xD800:
+            continue
+        text = "".join(map(chr, range(start, start + 2048)))
+        for kind, pattern in kinds:
+            for run in pattern.finditer(text):
+                table[start + run.start():start + run.end()] = kind
+        # Newer letters and numbers count as such only if the tokenizer knows them.
+        new += [c for c in range(start, start + 2048) if table[c] in (LETTER, NUMBER) and unicodedata.category(chr(c)) == "Cn"]
     splitter = pre_tokenizers.ByteLevel(add_prefix_space=False)
     starts = {a for _, (a, _) in splitter.pre_tokenize_str("".join(f"a{chr(c)}1{chr(c)}" for c in new))}
     for i, c in enumerate(new):

@@ -236,7 +236,17 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, text: str = "text",
 def one_of_each(docs: DataFrame, percent: int = PERCENT, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays.
 
-    Documents without an id stay.
+    Documents without an id take part and give way to those with one.  Of equal
+    texts with the same id, or without any, one row stays; texts that are null,
+    empty or blank have no copies.
     """
-    dropped = similar_groups(docs, percent, text, key).where(F.col("component_id") != F.col(key)).select(key).distinct()
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    # A text without an id gets one that is larger than any in use and the same for equal texts.
+    made = F.shiftrightunsigned(F.xxhash64(text), 2).bitwiseOR(F.lit(1 << 62))
+    named = docs.select(F.struct("*").alias("document"), F.coalesce(F.col(key).cast("long"), made).alias("id"), F.col(text).alias("text"))
+    groups = similar_groups(named, percent, "text", "id")
+    kept = named.join(groups.where("component_id != id").select("id").distinct(), "id", "left_anti")
+    alike = ["id", "hash"]
+    kept = kept.select("document", "id", F.when(F.trim("text") != "", F.xxhash64("text")).alias("hash"))
+    again = bounded_broadcast(kept.where("hash IS NOT NULL").groupBy(*alike).count().where("count > 1").select(*alike))
+    once = kept.join(again, alike, "left_semi").dropDuplicates(alike)
+    return kept.join(again, alike, "left_anti").unionByName(once).select("document.*")
