@@ -35,6 +35,8 @@ SHORT_LABEL = "moins de 1"
 BARE_QUESTION_LENGTH = 25
 FOLLOW_UP_QUESTION = "Si oui, de quelle manière ?"
 YES_NO = ("oui", "non")
+# A value of three characters besides white space around it, as yes and no are.
+THREE_CHARACTERS = "(?U)\\A\\s*(\\S{3})\\s*\\z"
 # A sentence break in free text: '. ' becomes a forced line break.
 SENTENCE_BREAK = ".\\newline\r\n"
 

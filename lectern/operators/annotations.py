@@ -92,3 +92,17 @@ def tag_suggestions(annotations: DataFrame, contributions: DataFrame) -> DataFra
     annotated = annotations.select(F.col("ref").alias("reference"), "question").distinct()
     untagged = answer_rows.join(annotated, ["reference", "question"], "left_anti")
     return score(untagged)
+
+
+def agreement(annotations: DataFrame) -> DataFrame:
+    """Whether the annotators of an answer gave it the same tags, for answers with at least two of them."""
+    answer = ["ref", "question"]
+    given = annotations.where("annotateur IS NOT NULL AND tag IS NOT NULL").select(*answer, "annotateur", "tag").distinct()
+    people = given.groupBy(*answer).agg(F.count_distinct("annotateur").alias("annotators")).where("annotators >= 2")
+    tags = given.groupBy(*answer, "tag").count().groupBy(*answer).agg(
+        F.count("*").alias("tags"), F.sum("count").alias("given"), F.max("count").alias("most"))
+    return people.join(tags, answer).select(
+        *answer, "annotators", "tags",
+        # All gave the same set if every annotator gave every tag.
+        (F.col("given") == F.col("annotators") * F.col("tags")).alias("agree"),
+        (F.col("most") / F.col("annotators")).alias("top_share"))

@@ -6,11 +6,11 @@ postal code) by its key in ``nom`` with an empty ``prenom``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions import codes, text
-from lectern.session import bounded_broadcast
+from lectern.session import bounded_broadcast, materialize
 
 QUOTA = 25
 AREA_FIRST_NAME = ""
@@ -111,3 +111,35 @@ def selection_documents(ledger: DataFrame, documents: DataFrame) -> DataFrame:
     return entries.join(documents, "reference").select(
         "nom", "prenom", "reference", theme.alias("theme"), text.theme_label(theme).alias("theme_label"),
         "id", "title", "author_zip_code", text.first_ten(F.col("published_at")).alias("published_day"))
+
+
+def tier_summary(ledger: DataFrame, documents: DataFrame, recipients: DataFrame, bridge_rows: DataFrame,
+                 without_local: DataFrame, quota: int = QUOTA) -> DataFrame:
+    """Picks of each run and theme by tier, and the recipients that were still incomplete after it.
+
+    A pick counts in the first run that lists it; runs follow each other by id.
+    """
+    first = ledger.groupBy("nom", "prenom", "reference").agg(F.min("run_id").alias("run_id"))
+    picks = first.join(documents.select("reference", "author_zip_code"), "reference").withColumn(
+        "theme", text.theme_of(F.col("reference"))).where(F.col("theme").isin(*text.THEMES))
+    code = F.col("author_zip_code")
+    linked = bounded_broadcast(bridge_rows.select("nom", "prenom", F.col("code_postal").alias("author_zip_code"), F.lit(True).alias("linked")).distinct())
+    distant = bounded_broadcast(without_local.select("nom", "prenom", F.lit(True).alias("distant")))
+    is_area = F.col("prenom") == AREA_FIRST_NAME
+    tier = (F.when(is_area & code.startswith(F.col("nom")), "area").when(is_area, "parent").when(F.col("linked"), "local")
+            .when(F.col("distant") & codes.outside_mainland(code), "abroad").otherwise("national"))
+    picks = materialize(picks.join(linked, ["nom", "prenom", "author_zip_code"], "left").join(distant, ["nom", "prenom"], "left")
+                        .select("run_id", "theme", "nom", "prenom", tier.alias("tier")))
+    tiers = ("local", "abroad", "national", "area", "parent")
+    by_tier = picks.groupBy("run_id", "theme").agg(*[F.count_if(F.col("tier") == t).alias(t) for t in tiers])
+    # The run in which a recipient reaches its quota of a theme; runs are few, so their windows are small.
+    held = picks.groupBy("nom", "prenom", "theme", "run_id").count()
+    so_far = F.sum("count").over(Window.partitionBy("nom", "prenom", "theme").orderBy("run_id"))
+    filled = (held.withColumn("held", so_far).where(F.col("held") >= quota).groupBy("nom", "prenom", "theme").agg(F.min("run_id").alias("run_id"))
+              .join(recipients.select("nom", "prenom").distinct(), ["nom", "prenom"], "left_semi").groupBy("run_id", "theme").agg(F.count("*").alias("filled")))
+    grid = ledger.select("run_id").distinct().withColumn("theme", F.explode(text.themes_column()))
+    complete = F.sum(F.coalesce("filled", F.lit(0))).over(Window.partitionBy("theme").orderBy("run_id"))
+    total = recipients.select("nom", "prenom").distinct().count()
+    return grid.join(by_tier, ["run_id", "theme"], "left").join(filled, ["run_id", "theme"], "left").select(
+        "run_id", "theme", *[F.coalesce(t, F.lit(0)).cast("bigint").alias(t) for t in tiers],
+        (F.lit(total) - complete).cast("bigint").alias("incomplete"))

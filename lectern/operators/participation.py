@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions import codes, text
-from lectern.session import bounded_broadcast
+from lectern.session import bounded_broadcast, materialize
 
 # Relative standard deviation asked of the HyperLogLog++ estimates; 1% keeps
 # every estimate well inside a 5% error.
@@ -168,3 +168,24 @@ def zip_quality(contributions: DataFrame, bridge_rows: DataFrame, postal_commune
             .agg(F.count_distinct("id").alias("contribs"),
                  F.count_distinct("author_id").alias("authors"),
                  F.count(F.lit(1)).alias("rows")))
+
+
+def yes_no_results(latest: DataFrame, bridge_rows: DataFrame) -> DataFrame:
+    """Documents that answer each question with yes or no, per district and in the whole nation.
+
+    The answers are read once and counted per postal code, as every document
+    has one code; districts and the nation add up these counts.
+    """
+    said = latest.select("author_zip_code", text.theme_of(F.col("reference")).alias("theme"), F.explode(F.array_distinct(
+        F.transform(F.filter("responses", lambda r: r["question_title"].isNotNull()), lambda r: F.struct(
+            r["question_title"].alias("question_title"), F.lower(F.regexp_extract(r["formatted_value"], text.THREE_CHARACTERS, 1)).alias("answer"))))).alias("a"))
+    yes, no = text.YES_NO
+    question = ["theme", "question_title"]
+    counts = materialize(said.select("author_zip_code", "theme", "a.*").where(F.col("answer").isin(yes, no))
+                         .groupBy("author_zip_code", *question).agg(
+                             F.count_if(F.col("answer") == yes).alias("yes"), F.count_if(F.col("answer") == no).alias("no")))
+    national = counts.groupBy(*question).agg(F.sum("yes").alias("national_yes"), F.sum("no").alias("national_no"))
+    links = bridge_rows.select("dep", "circo", "code_postal").distinct()
+    local = _attributed(counts, links).groupBy("dep", "circo", *question).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    return local.join(bounded_broadcast(national), question).select(
+        "dep", "circo", *question, "yes", "no", "national_yes", "national_no")

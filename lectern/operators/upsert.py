@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.json import CONTRIBUTION_COLUMNS
 from lectern.operators.contributions import TIE_BREAK
+from lectern.session import bounded_broadcast
 from lectern.sources import feed as feed_source
 
 CONTRIBUTION_SCHEMA = (
@@ -68,3 +69,21 @@ def merge_documents(stored: DataFrame, feed_docs: DataFrame) -> DataFrame:
 
 def merge_feed(stored: DataFrame, feed_lines: DataFrame) -> DataFrame:
     return merge_documents(stored, feed_source.feed_documents(feed_lines))
+
+
+def changed_documents(stored: DataFrame, merged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """What a merge did to each delivered id: added, updated or unchanged.
+
+    A document is updated when its merged row differs from every row stored
+    before; a delivery older than those changes nothing.
+    """
+    ids = bounded_broadcast(delivered.select("id").distinct())
+    row = F.struct(*[F.col(c) for c in CONTRIBUTION_COLUMNS])
+    before = stored.join(ids, "id", "left_semi").select("id", row.alias("old"))
+    after = merged.join(ids, "id", "left_semi").select("id", row.alias("new"))
+    compared = after.join(before, "id", "left").groupBy("id").agg(
+        F.first("new.reference").alias("reference"), F.first("new.updated_at").alias("updated_at"),
+        F.max("old.updated_at").alias("stored_updated_at"), F.count("old").alias("rows"),
+        F.bool_or(F.col("old").eqNullSafe(F.col("new"))).alias("same"))
+    change = F.when(F.col("rows") == 0, "added").when(F.col("same"), "unchanged").otherwise("updated")
+    return compared.select("id", "reference", change.alias("change"), "stored_updated_at", "updated_at")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.functions import codes
 from lectern.operators import contributions as contrib_ops
-from lectern.operators import ledger as ledger_ops, packs, recipients, sampling
-from lectern.plans import inputs, reports, selection, store
-from lectern.session import materialize
+from lectern.operators import ledger as ledger_ops, packs, participation, recipients, sampling
+from lectern.plans import inputs, loading, reports, selection, store
+from lectern.session import materialize, scratch_path
 
 
 def render_contributions(spark: SparkSession, base: str) -> DataFrame:
@@ -95,6 +96,63 @@ def recorded_packs(spark: SparkSession, base: str, ledger_path: str) -> DataFram
     return _packs_for(spark, base, materialize(reps.unionByName(areas)), covers, statistics)
 
 
+def packs_of(spark: SparkSession, base: str, contributions: DataFrame, held: DataFrame) -> DataFrame:
+    """Packs of the recipients (nom, prenom) in ``held`` with the references they hold, complete or not.
+
+    Texts and statistics come from ``contributions``.  A recipient that the
+    stored tables no longer list gets a plain cover with its name or code.
+    """
+    reps, bridge = inputs.representatives(spark, base), inputs.bridge(spark, base)
+    key = F.when(F.col("prenom") == ledger_ops.AREA_FIRST_NAME, F.col("nom")).otherwise(codes.recipient_slug(F.col("nom"), F.col("prenom")))
+    held = materialize(held.select(key.alias("recipient"), F.trim(F.concat_ws(" ", "prenom", "nom")).alias("plain"), "reference"))
+    listed = held.groupBy("recipient").agg(F.min("plain").alias("plain"))
+    cover = listed.join(render_covers(spark, base).dropDuplicates(["recipient"]), "recipient", "left").select(
+        "recipient", F.coalesce("kind", codes.key_kind(F.col("recipient"))).alias("kind"), "form",
+        F.coalesce("name", "plain").alias("name"), "communes")
+    page = packs.participation_page(
+        participation.representative_stats(contributions, bridge, reps),
+        participation.representative_ranks(reps, participation.district_ranks(contributions, bridge)),
+        reports.meeting_counts(spark, base))
+    statistics = packs.statistics_text(page, reports.recipient_list(spark, base)).groupBy("recipient").agg(F.min("statistics").alias("statistics"))
+    blocks = packs.render_documents(contrib_ops.documents_for(contributions, held))
+    return packs.assemble(held.select("recipient", "reference"), blocks, cover, statistics)
+
+
+def refresh_reading_packs(spark: SparkSession, base: str, pack_dir: str | None = None, out: str | None = None) -> DataFrame:
+    """Merge the delivered feed and render again the packs that hold a document which it changed.
+
+    Returns each such recipient with the number of changed references it holds
+    and of all its references that exist.  Only their packs in ``pack_dir`` are
+    replaced; ``out`` is the contribution store (see
+    ``refresh_contribution_store``).  Both default to new folders under the shared one.
+    """
+    out = out or scratch_path(spark, "refresh")
+    stored = store.read_stored(spark, f"{out}/contributions")
+    stored = inputs.contributions(spark, base) if stored is None else stored
+    changes = materialize(loading.refresh_contribution_store(spark, base, out).where("change != 'unchanged'").select("id"))
+    merged = store.read_stored(spark, f"{out}/contributions")
+    ledger = inputs.ledger(spark, base).select("nom", "prenom", "reference").distinct()
+    versions = stored.select("id", "reference").unionByName(merged.select("id", "reference")).join(changes, "id", "left_semi")
+    changed = ledger_ops.existing_references(versions, ledger).withColumn("changed", F.lit(True))
+    existing = ledger_ops.existing_references(merged, ledger).withColumn("exists", F.lit(True))
+    held = ledger.join(changed, "reference", "left").join(existing, "reference", "left")
+    report = materialize(held.groupBy("nom", "prenom").agg(
+        F.count("changed").alias("changed"), F.count("exists").alias("documents")).where("changed > 0"))
+    if not report.isEmpty():
+        again = packs_of(spark, base, merged, ledger.join(report, ["nom", "prenom"], "left_semi"))
+        store.write_packs(again, pack_dir or scratch_path(spark, "packs"))
+    return report
+
+
+def pack_delivery_manifest(spark: SparkSession, base: str, pack_dir: str, out: str) -> DataFrame:
+    """Every pack stored in ``pack_dir`` with its kind, e-mail address and file, also written to ``out`` as CSV."""
+    emails = reports.representative_emails(spark, base).groupBy(F.col("slug").alias("key")).agg(F.min("email").alias("email"))
+    manifest = store.pack_files(spark, pack_dir).join(emails, "key", "left").select(
+        "key", codes.key_kind(F.col("key")).alias("kind"), "email", "path")
+    store.write_csv(manifest, out)
+    return store.read_csv(spark, out, "key string, kind string, email string, path string")
+
+
 def write_reading_packs(spark: SparkSession, base: str, pack_dir: str, ledger_path: str | None = None,
                         quota: int = sampling.QUOTA, seed: int | str = sampling.DEFAULT_SEED) -> None:
     """Write every pending pack, compressed, one folder per recipient.

@@ -139,3 +139,12 @@ def annotation_tag_model(spark: SparkSession, base: str) -> DataFrame:
                                           inputs.contributions(spark, base))
 
 
+
+
+def annotation_agreement(spark: SparkSession, base: str) -> DataFrame:
+    return annotation_ops.agreement(inputs.table(spark, base, "annotations"))
+
+
+def district_yes_no_results(spark: SparkSession, base: str) -> DataFrame:
+    latest = contrib_ops.latest_versions(inputs.contributions(spark, base))
+    return participation.yes_no_results(latest, inputs.bridge(spark, base))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lectern.operators import contributions as contrib_ops
 from lectern.operators import ledger as ledger_ops
-from lectern.operators import participation, sampling
+from lectern.operators import assignment, participation, sampling
 from lectern.plans import inputs, store
-from lectern.session import materialize
+from lectern.session import materialize, scratch_path
 
 DEFAULT_RUN_ID = "run-next"
 
@@ -80,6 +80,25 @@ def top_up_selection_rerun(spark: SparkSession, base: str, run_id: str = DEFAULT
                            inputs.ledger(spark, base), run_id, quota, seed)
 
 
+def full_reading_assignment(spark: SparkSession, base: str, out: str | None = None,
+                            seed: int | str = sampling.DEFAULT_SEED) -> DataFrame:
+    """Give every eligible contribution to exactly one representative, and write who reads what.
+
+    The table is written at ``out``, or in a new folder under the shared one.
+    """
+    contributions, reps, bridge = inputs.contributions(spark, base), inputs.representatives(spark, base), inputs.bridge(spark, base)
+    shared = assignment.share_out(inputs.eligible(spark, base), bridge, reps,
+                                  participation.without_local_authors(contributions, bridge, reps), seed)
+    return store.write_table(shared, out or scratch_path(spark, "assignment"))
+
+
+def selection_tier_summary(spark: SparkSession, base: str, quota: int = ledger_ops.QUOTA) -> DataFrame:
+    ledger, contributions, bridge = inputs.ledger(spark, base), inputs.contributions(spark, base), inputs.bridge(spark, base)
+    return ledger_ops.tier_summary(
+        ledger, contrib_ops.documents_for(contributions, ledger), _recipients(spark, base), bridge,
+        participation.without_local_authors(contributions, bridge, inputs.representatives(spark, base)), quota)
+
+
 def full_ledger(spark: SparkSession, base: str, ledger_path: str | None,
                 exclude_run: str | None = None) -> DataFrame:
     """The stored ledger of earlier runs plus the runs recorded at ``ledger_path``."""

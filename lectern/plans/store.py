@@ -1,6 +1,7 @@
 """Writers and readers of stored results.
 
-Snapshots replace a derived table; the ledger is appended per run with
+A table is replaced by writing its next version beside the present one, so
+readers always find a complete table; the ledger is appended per run with
 dynamic partition overwrite, so a retried run replaces only its own rows;
 packs are written compressed, one folder per recipient.
 """
@@ -14,9 +15,33 @@ RUN_PARTITION = "run_id"
 PACK_PARTITION = "recipient"
 
 
-def write_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the table stored at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Number of every version under ``path``, and whether it is complete."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return {int(name[1:]): path_exists(spark, f"{path}/{name}/_SUCCESS")
+            for name in names if name.startswith("v") and name[1:].isdigit()}
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write the next version of the table at ``path`` and read it back.
+
+    Spark marks a version as complete when all of it is written; only then do
+    readers see it.  Earlier versions stay: ``df`` may be computed from one, and
+    a reader may be busy with it.
+    """
+    number = max(_versions(df.sparkSession, path), default=0) + 1
+    df.write.parquet(f"{path}/v{number:06d}")
+    return df.sparkSession.read.parquet(f"{path}/v{number:06d}")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest complete version of the table at ``path``, if there is any."""
+    complete = [number for number, whole in _versions(spark, path).items() if whole]
+    return spark.read.parquet(f"{path}/v{max(complete):06d}") if complete else None
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -80,6 +105,12 @@ def read_packs(spark: SparkSession, path: str) -> DataFrame:
     return stored.withColumn("pack", F.regexp_replace("pack", "\n\\z", ""))
 
 
+def pack_files(spark: SparkSession, path: str) -> DataFrame:
+    """Key and file of every stored pack."""
+    stored = spark.read.schema(f"pack string, {PACK_PARTITION} string").text(path, wholetext=True)
+    return stored.select(F.col(PACK_PARTITION).alias("key"), F.col("_metadata.file_path").alias("path"))
+
+
 def finished_pack_keys(spark: SparkSession, path: str) -> DataFrame:
     """Keys whose pack folder exists; empty when nothing was written yet."""
     if not path_exists(spark, path):

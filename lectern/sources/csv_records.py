@@ -54,6 +54,33 @@ def columns_by_header(records: DataFrame, wanted: dict[str, str]) -> DataFrame:
     return joined.select("file_name", "record_no", *picks)
 
 
+# Columns of a contribution in the CSV exports; every other one is a question,
+# but for those that the exports repeat for administration.
+CONTRIBUTION_FIELDS = {"id": "id", "reference": "reference", "title": "title", "published_at": "publishedAt",
+                       "author_id": "authorId", "author_type": "authorType", "author_zip_code": "authorZipCode"}
+SKIPPED_FIELDS = ("createdAt", "updatedAt", "trashed", "trashedStatus")
+
+
+def contribution_documents(records: DataFrame) -> DataFrame:
+    """Contributions with their answers in the order of their file's header, one row per record."""
+    headers = (records.filter(F.col("record_no") == HEADER_RECORD)
+               .select("file_name", split_record(F.col("record")).alias("header")))
+    rows = (records.filter((F.col("record_no") != HEADER_RECORD) & (F.col("record") != ""))
+            .select("file_name", split_record(F.col("record")).alias("fields"))
+            .join(bounded_broadcast(headers), "file_name"))
+
+    def field(name: str) -> Column:
+        at = F.array_position("header", F.lit(name)).cast("int")
+        return F.when(at > 0, F.get("fields", at - 1))
+
+    known = F.array(*[F.lit(name) for name in (*CONTRIBUTION_FIELDS.values(), *SKIPPED_FIELDS)])
+    answers = F.transform("header", lambda name, i: F.struct(
+        name.alias("question_title"), F.get(F.col("fields"), i).alias("formatted_value")))
+    questions = F.filter(answers, lambda a: a["question_title"].isNull() | ~F.array_contains(known, a["question_title"]))
+    return rows.select("file_name", *[field(name).alias(out) for out, name in CONTRIBUTION_FIELDS.items()],
+                       questions.alias("answers"))
+
+
 def author_list(records: DataFrame) -> DataFrame:
     """Each distinct (author id, type, postal code) over every export file."""
     return columns_by_header(records, AUTHOR_COLUMNS).select(*AUTHOR_COLUMNS).distinct()

@@ -7,7 +7,7 @@ not split, so callers store the result as Parquet before heavy work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -42,12 +42,16 @@ def read_annotation_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """The Latin-1, tab-separated representative register.
 
-    It opens with one preamble line and a header; rows are recognised by a
-    department code in the first field, which drops both.
+    It opens with one preamble line and a header, which are dropped: the first
+    two lines of the file, whatever they hold.
     """
-    raw = (spark.read.schema(text_schema(REGISTER_COLUMNS)).option("sep", "\t")
+    raw = (spark.read.schema(text_schema(REGISTER_COLUMNS)).option("sep", "\t").option("multiLine", True)
            .option("encoding", "ISO-8859-1").option("header", False).csv(path))
-    return raw.filter(F.col("code_dpt").rlike("^[0-9A-Z]{2,3}$"))
+    # A file read as a whole lies in one partition, in order.
+    place = F.struct(F.monotonically_increasing_id().alias("n"), F.col("_metadata.file_path").alias("file"))
+    placed = raw.select("*", place.alias("place"))
+    rank = F.row_number().over(Window.partitionBy("place.file").orderBy("place.n"))
+    return placed.withColumn("rank", rank).where("rank > 2").select(*REGISTER_COLUMNS)
 
 
 def read_geojson_points(spark: SparkSession, path: str) -> DataFrame:
@@ -59,12 +63,3 @@ def read_geojson_points(spark: SparkSession, path: str) -> DataFrame:
     features = collection.select(F.explode("features").alias("f"))
     return features.select("f.properties.*", F.col("f.geometry").alias("geometry"))
 
-
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON export lines in the feed layout, one document per line."""
-    lines = spark.read.text(path)
-    return lines.select(
-        F.input_file_name().alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("body"),
-        F.current_timestamp().alias("received_at"))
