@@ -77,8 +77,10 @@ class JsonValues:
 
     def take(self, text: str, line: int) -> Iterator[Piece]:
         if self.by_line:
-            if self.held and text[:1] in ("{", "[", "]"):
-                yield self.done()
+            if text[:1] in ("{", "[", "]"):
+                if self.held:
+                    yield self.done()
+                self.continues = False
             self.line = line if self.line is None else self.line
             self.held.append(text)
             return

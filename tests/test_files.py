@@ -3,7 +3,7 @@
 import json
 import tempfile
 
-from lectern.sources import feed, files
+from lectern.sources import exports, feed, files
 
 
 def write(text: str, name: str, encoding: str = "utf-8") -> str:
@@ -54,7 +54,7 @@ def test_json_lines_parse_like_the_feed(spark):
              json.dumps([{"id": "b", "reference": "2-2"}, {"id": 3, "reference": "2-3"}]),
              "{broken"]
     path = write("\n".join(lines) + "\n", "export.json")
-    docs = feed.parsed_documents(files.read_json_lines(spark, path)).collect()
-    assert sorted((d.id, d.reference) for d in docs) == [("a", "1-1"), ("b", "2-2")]
-    reasons = sorted(r.reason for r in feed.quarantine(files.read_json_lines(spark, path)).collect())
-    assert reasons == ["invalid_json", "missing_id"]
+    docs = feed.parsed_documents(exports.read_json_values(spark, path)).collect()
+    assert sorted((d.id, d.reference, d.line_no) for d in docs) == [("a", "1-1", 1), ("b", "2-2", 2)]
+    reasons = sorted((r.line_no, r.reason) for r in feed.quarantine(exports.read_json_values(spark, path)).collect())
+    assert reasons == [(2, "missing_id"), (3, "invalid_json")]

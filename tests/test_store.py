@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lectern.plans import loading, packs, store
 from lectern.plans.loading import AUTHOR_CSV_SCHEMA, MAP_CSV_SCHEMA
+from lectern.tables import read_table
 
 
 def fresh_dir() -> str:
@@ -81,20 +82,24 @@ def test_recorded_selection_retry_and_rerun(spark, sf01):
     assert packs.pending_recipients(spark, sf01, pack_dir).count() == 0
 
 
-def test_prepare_writes_every_output(spark, odd):
+def test_prepared_tables_can_be_written_again(spark, odd):
     out = f"{fresh_dir()}/derived"
-    loading.prepare(spark, odd, out)
-    for name, job in [("districts", loading.load_district_communes), ("postal", loading.load_postal_communes),
-                      ("representatives", loading.load_representatives), ("annotations", loading.load_annotations),
-                      ("authors", loading.build_author_list), ("feed_documents", loading.load_contribution_feed)]:
-        assert spark.read.parquet(f"{out}/{name}").count() == job(spark, odd).count()
-    links = store.read_csv(spark, f"{out}/meeting_links_csv", loading.LINK_CSV_SCHEMA)
-    assert links.count() == loading.extract_meeting_links(spark, odd).count()
-    assert spark.read.parquet(f"{out}/ranks").count() > 0
-    from lectern.sources import feed
-    from lectern.tables import read_table
-    lines = read_table(spark, odd, "contribution_feed")
-    assert spark.read.parquet(f"{out}/feed_quarantine").count() == feed.quarantine(lines).count()
+    first = {r.table: r.rows for r in loading.prepare_reading_tables(spark, odd, out).collect()}
+    jobs = {"district_communes": loading.load_district_communes, "postal_communes": loading.load_postal_communes,
+            "authors": loading.build_author_list, "representatives": loading.load_representatives, "bridge": loading.build_representative_bridge,
+            "contributions": loading.upsert_contribution_feed, "annotations": loading.load_annotations,
+            "meeting_links": loading.extract_meeting_links, "map_points": loading.export_map_centroids}
+    assert set(first) == {*jobs, "ranks", "reading_ledger"}
+    assert {name: job(spark, odd).count() for name, job in jobs.items()} == {name: first[name] for name in jobs}
+    assert first["reading_ledger"] == read_table(spark, odd, "reading_ledger").count()
+    assert loading.prepare_reading_tables(spark, odd, out).count() == 11
+    # A run recorded in the written ledger stays when the tables are written again. Its row is made up.
+    store.append_ledger(spark.createDataFrame([("1-1", "A", "a")], "reference string, nom string, prenom string"), f"{out}/reading_ledger", "run-later")
+    again = {r.table: r.rows for r in loading.prepare_reading_tables(spark, odd, out).collect()}
+    assert again == {**first, "reading_ledger": first["reading_ledger"] + 1}
+    loading.export_csv(spark, out, f"{out}/csv")
+    links = store.read_csv(spark, f"{out}/csv/meeting_links", loading.LINK_CSV_SCHEMA)
+    assert links.count() == first["meeting_links"]
 
 
 def test_write_reading_packs_draws_and_writes_every_pack(spark, sf01):
