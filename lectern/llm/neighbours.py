@@ -21,9 +21,10 @@ from lectern.session import bounded_broadcast, materialize
 SAMPLE = 20_000
 LIST_VECTORS = 200
 MOST_LISTS = 2048
-# Part of the lists that a query probes. Vectors without clusters need about half
-# of them for nine tenths of the nearest; clustered ones far fewer.
-PROBED = 0.5
+# A query probes as many lists as it takes to meet this part of the true neighbours
+# of TRIED sample vectors. Vectors without clusters need most lists, clustered ones few.
+RECALL = 0.98
+TRIED = 512
 ROUNDS = 8
 # Rows of a list that one task reads at a time; longer lists are split.
 PART_VECTORS = 4096
@@ -61,6 +62,25 @@ def fit(sample: np.ndarray, lists: int) -> tuple[np.ndarray, np.ndarray]:
     return rotation, centroids
 
 
+def lists_needed(sample: np.ndarray, rotation: np.ndarray, centroids: np.ndarray, k: int) -> int:
+    """How many lists hold the wanted part of the k nearest neighbours within the sample.
+
+    In all rows neighbours lie closer than in a sample of them, so it takes no more lists there.
+    """
+    points = unit(sample) @ rotation
+    order = np.argsort(-(points[:TRIED] @ centroids.T), axis=1)
+    place = np.argsort(order, axis=1)  # of each list in the order that a vector probes them
+    home = np.concatenate([(p @ centroids.T).argmax(axis=1) for p in np.array_split(points, len(points) // 2000 + 1)])
+    near = points[:TRIED] @ points.T
+    near[np.arange(len(near)), np.arange(len(near))] = -np.inf
+    k = min(k, len(points) - 1)
+    if not k:
+        return 1
+    nearest = np.argpartition(-near, k - 1, axis=1)[:, :k]
+    found = np.sort(np.take_along_axis(place, home[nearest], axis=1), axis=None)
+    return int(found[ceil(RECALL * len(found)) - 1]) + 1
+
+
 def matrix(column: pa.Array, width: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
@@ -121,7 +141,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id
     lists = max(1, min(MOST_LISTS, count // LIST_VECTORS))
     sample = distinct.orderBy(F.xxhash64("v")).limit(SAMPLE).select("v").toArrow()["v"]
     rotation, centroids = fit(matrix(sample, width), lists)
-    probes = ceil(PROBED * len(centroids))
+    probes = lists_needed(matrix(sample, width), rotation, centroids, k)
 
     def file(batches):
         for batch in batches:
