@@ -244,9 +244,11 @@ def one_of_each(docs: DataFrame, percent: int = PERCENT, text: str = "text", key
     made = F.shiftrightunsigned(F.xxhash64(text), 2).bitwiseOR(F.lit(1 << 62))
     named = docs.select(F.struct("*").alias("document"), F.coalesce(F.col(key).cast("long"), made).alias("id"), F.col(text).alias("text"))
     groups = similar_groups(named, percent, "text", "id")
-    kept = named.join(groups.where("component_id != id").select("id").distinct(), "id", "left_anti")
+    # Only ids are broadcast or shuffled where they fit, not the texts.
+    gone = materialize(groups.where("component_id != id").select("id").distinct())
+    kept = named.join(bounded_broadcast(gone), "id", "left_anti")
     alike = ["id", "hash"]
     kept = kept.select("document", "id", F.when(F.trim("text") != "", F.xxhash64("text")).alias("hash"))
-    again = bounded_broadcast(kept.where("hash IS NOT NULL").groupBy(*alike).count().where("count > 1").select(*alike))
+    again = bounded_broadcast(materialize(kept.where("hash IS NOT NULL").groupBy(*alike).count().where("count > 1").select(*alike)))
     once = kept.join(again, alike, "left_semi").dropDuplicates(alike)
     return kept.join(again, alike, "left_anti").unionByName(once).select("document.*")
