@@ -133,3 +133,25 @@ def test_yes_no_counts_ignore_repeated_links_and_spacing(spark):
     links = spark.createDataFrame([("01", "01", "01000"), ("01", "01", "01000"), ("01", "02", "01000"), ("01", "02", "02000")], "dep string, circo string, code_postal string")
     got = sorted(map(tuple, participation.yes_no_results(latest, links).collect()))
     assert got == [("01", "01", "1", "q", 1, 1, 3, 1), ("01", "02", "1", "q", 2, 1, 3, 1)]
+
+
+def test_tiers_and_incomplete_recipients_over_several_runs(spark):
+    from lectern.operators.ledger import tier_summary
+
+    # A made-up ledger: picks are repeated in later runs, and a quota of 2 is filled in the second run.
+    rows = [("r1", "1-1", "A", "a"), ("r1", "1-2", "B", "b"), ("r2", "1-1", "A", "a"), ("r2", "1-3", "A", "a"), ("r2", "1-4", "B", "b"),
+            ("r2", "1-5", "01", ""), ("r3", "1-2", "01", ""), ("r3", "1-6", "GONE", "x"), ("r3", "9-9", "A", "a"), ("r3", "2-1", "B", "b")]
+    ledger = spark.createDataFrame(rows, "run_id string, reference string, nom string, prenom string")
+    zips = {"1-1": "01000", "1-2": "98000", "1-3": None, "1-4": "01000", "1-5": "01500", "1-6": "01000", "2-1": "98000"}
+    documents = spark.createDataFrame(list(zips.items()), "reference string, author_zip_code string")
+    recipients = spark.createDataFrame([("A", "a"), ("B", "b"), ("01", "")], "nom string, prenom string")
+    bridge = spark.createDataFrame([("A", "a", "01000"), ("A", "a", "01000")], "nom string, prenom string, code_postal string")
+    alone = spark.createDataFrame([("B", "b")], "nom string, prenom string")
+    got = {(r.run_id, r.theme): tuple(r)[2:] for r in tier_summary(ledger, documents, recipients, bridge, alone, quota=2).collect()}
+    assert len(got) == 12
+    # local, abroad, national, area, parent, incomplete
+    assert got["r1", "1"] == (1, 1, 0, 0, 0, 3)
+    assert got["r2", "1"] == (0, 0, 2, 1, 0, 1)
+    assert got["r3", "1"] == (0, 0, 1, 0, 1, 0)
+    assert got["r3", "2"] == (0, 1, 0, 0, 0, 3)
+    assert got["r1", "4"] == (0, 0, 0, 0, 0, 3)
