@@ -29,6 +29,8 @@ WORD_PATTERN = "[A-Za-z01]+"
 WORDS_PER_ANSWER = 10
 WORDS_PER_MINUTE = 150
 SHORT_LABEL = "moins de 1"
+# Words of any language, for comparing wording.
+PLAIN_WORD = "[\\p{L}\\p{M}\\p{Nd}]+"
 
 # Questions shorter than this, or the follow-up question below, show their
 # answer without the question.
@@ -91,6 +93,11 @@ def word_count(responses: Column) -> Column:
         + F.regexp_count(r["formatted_value"], F.lit(WORD_PATTERN)))
 
 
+def plain_words(col: Column) -> Column:
+    """Runs of letters, combining marks and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(col), F.lit(PLAIN_WORD), 0)
+
+
 def reading_minutes(words: Column) -> Column:
     return F.floor(words / F.lit(WORDS_PER_MINUTE)).cast("bigint")
 

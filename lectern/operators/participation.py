@@ -21,7 +21,7 @@ from lectern.session import bounded_broadcast, materialize
 APPROX_RSD = 0.01
 
 
-def _attributed(contributions: DataFrame, links: DataFrame) -> DataFrame:
+def attributed(contributions: DataFrame, links: DataFrame) -> DataFrame:
     """Contribution rows joined to bridge links on the exact postal code."""
     return contributions.join(bounded_broadcast(links),
                               F.col("author_zip_code") == F.col("code_postal"))
@@ -29,7 +29,7 @@ def _attributed(contributions: DataFrame, links: DataFrame) -> DataFrame:
 
 def district_participation(contributions: DataFrame, bridge_rows: DataFrame) -> DataFrame:
     links = bridge_rows.select("dep", "circo", "code_postal").distinct()
-    return (_attributed(contributions.select("author_id", "id", "author_zip_code"), links)
+    return (attributed(contributions.select("author_id", "id", "author_zip_code"), links)
             .groupBy("dep", "circo")
             .agg(F.count_distinct("author_id").alias("authors"),
                  F.count_distinct("id").alias("contribs")))
@@ -62,7 +62,7 @@ def approx_district_participation(contributions: DataFrame, bridge_rows: DataFra
     Sketches merge map-side, so no shuffle carries individual authors.
     """
     links = bridge_rows.select("dep", "circo", "code_postal").distinct()
-    return (_attributed(contributions.select("author_id", "id", "author_zip_code"), links)
+    return (attributed(contributions.select("author_id", "id", "author_zip_code"), links)
             .groupBy("dep", "circo")
             .agg(F.approx_count_distinct("author_id", APPROX_RSD).cast("double").alias("authors_estimate"),
                  F.approx_count_distinct("id", APPROX_RSD).cast("double").alias("contribs_estimate")))
@@ -81,7 +81,7 @@ def representative_stats(contributions: DataFrame, bridge_rows: DataFrame,
     row count of the plain join.
     """
     links = bridge_rows.groupBy("nom", "prenom", "code_postal").agg(F.count(F.lit(1)).alias("mult"))
-    stats = (_attributed(contributions.select("author_id", "author_zip_code"), links)
+    stats = (attributed(contributions.select("author_id", "author_zip_code"), links)
              .groupBy("nom", "prenom")
              .agg(F.count_distinct("author_id").alias("authors"),
                   F.sum("mult").alias("joined_rows")))
@@ -100,7 +100,7 @@ def representative_ranks(representatives: DataFrame, ranks: DataFrame) -> DataFr
 
 def department_participation(contributions: DataFrame, bridge_rows: DataFrame) -> DataFrame:
     links = bridge_rows.select("dep", "circo", "code_postal").distinct()
-    return (_attributed(contributions.select("author_id", "id", "author_zip_code"), links)
+    return (attributed(contributions.select("author_id", "id", "author_zip_code"), links)
             .groupBy("dep")
             .agg(F.count_distinct("author_id").alias("authors"),
                  F.count_distinct("id").alias("contribs"),
@@ -112,7 +112,7 @@ def department_theme_participation(contributions: DataFrame, bridge_rows: DataFr
     links = bridge_rows.select("dep", "code_postal").distinct()
     rows = contributions.select("author_id", "id", "author_zip_code",
                                 text.theme_of(F.col("reference")).alias("theme"))
-    return (_attributed(rows, links)
+    return (attributed(rows, links)
             .groupBy("dep", "theme")
             .agg(F.count_distinct("author_id").alias("authors"),
                  F.count_distinct("id").alias("contribs")))
@@ -124,7 +124,7 @@ def postal_code_fanout(contributions: DataFrame, bridge_rows: DataFrame) -> Data
                      F.count_distinct("nom", "prenom").alias("representatives"),
                      F.count(F.lit(1)).alias("bridge_rows")))
     codes_only = per_code.select("code_postal")
-    contribs = (_attributed(contributions.select("id", "author_zip_code"), codes_only)
+    contribs = (attributed(contributions.select("id", "author_zip_code"), codes_only)
                 .groupBy("code_postal").agg(F.count_distinct("id").alias("contribs")))
     return (per_code.join(contribs, "code_postal", "left")
             .select("code_postal", "districts", "representatives", "bridge_rows",
@@ -135,7 +135,7 @@ def without_local_authors(contributions: DataFrame, bridge_rows: DataFrame,
                           representatives: DataFrame) -> DataFrame:
     """Representatives whose bridge postal codes match no contribution at all."""
     links = bridge_rows.select("nom", "prenom", "code_postal").distinct()
-    matched = (_attributed(contributions.select("author_zip_code"), links)
+    matched = (attributed(contributions.select("author_zip_code"), links)
                .select("nom", "prenom").distinct())
     code_counts = links.groupBy("nom", "prenom").agg(F.count(F.lit(1)).alias("bridge_codes"))
     return (representative_names(representatives)
@@ -186,6 +186,6 @@ def yes_no_results(latest: DataFrame, bridge_rows: DataFrame) -> DataFrame:
                              F.count_if(F.col("answer") == yes).alias("yes"), F.count_if(F.col("answer") == no).alias("no")))
     national = counts.groupBy(*question).agg(F.sum("yes").alias("national_yes"), F.sum("no").alias("national_no"))
     links = bridge_rows.select("dep", "circo", "code_postal").distinct()
-    local = _attributed(counts, links).groupBy("dep", "circo", *question).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
+    local = attributed(counts, links).groupBy("dep", "circo", *question).agg(F.sum("yes").alias("yes"), F.sum("no").alias("no"))
     return local.join(bounded_broadcast(national), question).select(
         "dep", "circo", *question, "yes", "no", "national_yes", "national_no")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lectern.functions.identity import DEFAULT_EMAIL_DOMAIN
 from lectern.operators import annotations as annotation_ops
 from lectern.operators import contributions as contrib_ops
-from lectern.operators import geography, meetings, participation, recipients
+from lectern.operators import geography, meetings, participation, postal_repair, recipients, reconcile, wording
 from lectern.plans import inputs
 
 
@@ -140,7 +140,6 @@ def annotation_tag_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 
-
 def annotation_agreement(spark: SparkSession, base: str) -> DataFrame:
     return annotation_ops.agreement(inputs.table(spark, base, "annotations"))
 
@@ -148,3 +147,21 @@ def annotation_agreement(spark: SparkSession, base: str) -> DataFrame:
 def district_yes_no_results(spark: SparkSession, base: str) -> DataFrame:
     latest = contrib_ops.latest_versions(inputs.contributions(spark, base))
     return participation.yes_no_results(latest, inputs.bridge(spark, base))
+
+
+def reconcile_exports(spark: SparkSession, base: str) -> DataFrame:
+    return reconcile.reconcile(inputs.table(spark, base, "export_records"), inputs.contributions(spark, base))
+
+
+def repair_author_postal_codes(spark: SparkSession, base: str) -> DataFrame:
+    latest = contrib_ops.latest_versions(inputs.contributions(spark, base))
+    return postal_repair.repair_postal_codes(latest, inputs.postal_communes(spark, base))
+
+
+def copied_passages(spark: SparkSession, base: str) -> DataFrame:
+    return wording.copied_passages(contrib_ops.latest_versions(inputs.contributions(spark, base)))
+
+
+def district_key_words(spark: SparkSession, base: str) -> DataFrame:
+    latest = contrib_ops.latest_versions(inputs.contributions(spark, base))
+    return wording.district_key_words(latest, inputs.bridge(spark, base))

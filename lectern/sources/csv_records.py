@@ -81,6 +81,16 @@ def contribution_documents(records: DataFrame) -> DataFrame:
                        questions.alias("answers"))
 
 
+def missing_fields(records: DataFrame) -> DataFrame:
+    """The contribution fields that each file has no column for; ``answers`` if it asks no question."""
+    header = split_record(F.col("record"))
+    known = F.array(*[F.lit(name) for name in (*CONTRIBUTION_FIELDS.values(), *SKIPPED_FIELDS)])
+    lacking = [F.when(~F.array_contains(F.array_compact("header"), name), F.lit(out)) for out, name in CONTRIBUTION_FIELDS.items()]
+    no_question = F.when(F.forall("header", lambda name: F.array_contains(known, name)), F.lit("answers"))
+    return records.where(F.col("record_no") == HEADER_RECORD).select("file_name", header.alias("header")).select(
+        "file_name", F.array_compact(F.array(*lacking, no_question)).alias("lacking"))
+
+
 def author_list(records: DataFrame) -> DataFrame:
     """Each distinct (author id, type, postal code) over every export file."""
     return columns_by_header(records, AUTHOR_COLUMNS).select(*AUTHOR_COLUMNS).distinct()
