@@ -54,6 +54,11 @@ def latest_versions(contributions: DataFrame) -> DataFrame:
     return latest_by(contributions, "id", payload).select(*CONTRIBUTION_COLUMNS)
 
 
+def trashed_references(latest: DataFrame) -> DataFrame:
+    """References of which moderators have discarded every document."""
+    return latest.groupBy("reference").agg(F.bool_and(F.coalesce("trashed", F.lit(False))).alias("all")).where("all").select("reference")
+
+
 def eligible(contributions: DataFrame, max_chars: int = MAX_DOCUMENT_CHARS,
              themes: tuple[str, ...] = DRAWN_THEMES) -> DataFrame:
     """References that may be drawn, with theme, size and declared postal code.

@@ -141,18 +141,21 @@ def eligible_pool(contributions: DataFrame) -> DataFrame:
 def representative_selection(contributions: DataFrame, bridge_rows: DataFrame,
                              representatives: DataFrame, ledger: DataFrame,
                              quota: int = QUOTA, seed: int | str = DEFAULT_SEED,
-                             eligible_refs: DataFrame | None = None) -> DataFrame:
+                             eligible_refs: DataFrame | None = None,
+                             deficits: DataFrame | None = None) -> DataFrame:
     """New picks of every representative: local, then abroad, then national.
 
-    ``eligible_refs`` may be passed when several draws share one eligibility pass.
+    ``eligible_refs`` may be passed when several draws share one eligibility pass,
+    and ``deficits`` (nom, prenom, theme, deficit) to draw other numbers than the
+    quota lacks.  ``quota`` is then what a recipient may hold and lack together.
     """
     links = keep(bridge_rows.select("nom", "prenom", "code_postal").distinct())
     if eligible_refs is None:
         eligible_refs = eligible_pool(contributions)
-    names = participation.representative_names(representatives)
-    held = ledger_ops.holdings(ledger, contributions)
-    deficits = keep(ledger_ops.quota_deficits(names, held, quota)
-                    .filter(F.col("deficit") > 0).select("nom", "prenom", "theme", "deficit"))
+    if deficits is None:
+        deficits = ledger_ops.quota_deficits(participation.representative_names(representatives),
+                                             ledger_ops.holdings(ledger, contributions), quota)
+    deficits = keep(deficits.filter(F.col("deficit") > 0).select("nom", "prenom", "theme", "deficit"))
     own = ledger.select("nom", "prenom", "reference").distinct()
 
     # Tier 1: the district's own postal codes; pools may overlap between districts.
@@ -205,17 +208,19 @@ def prefix_pool(eligible_refs: DataFrame, lengths: list[int]) -> DataFrame:
 
 def area_selection(spark: SparkSession, contributions: DataFrame, postal_communes: DataFrame,
                    ledger: DataFrame, quota: int = QUOTA, seed: int | str = DEFAULT_SEED,
-                   eligible_refs: DataFrame | None = None) -> DataFrame:
-    """New picks of every department and postal code: the area, then its department."""
+                   eligible_refs: DataFrame | None = None, deficits: DataFrame | None = None) -> DataFrame:
+    """New picks of every department and postal code: the area, then its department.
+
+    ``eligible_refs`` and ``deficits`` are those of ``representative_selection``.
+    """
     if eligible_refs is None:
         eligible_refs = eligible_pool(contributions)
-    areas = geography.area_keys(spark, postal_communes)
     area_ledger = ledger.filter(F.col("prenom") == ledger_ops.AREA_FIRST_NAME)
-    held = ledger_ops.holdings(area_ledger, contributions)
-    deficits = (ledger_ops.quota_deficits(ledger_ops.area_recipients(areas), held, quota)
-                .filter(F.col("deficit") > 0)
-                .select(F.col("nom").alias("area"), "theme", "deficit"))
-    deficits = keep(deficits)
+    if deficits is None:
+        areas = geography.area_keys(spark, postal_communes)
+        deficits = ledger_ops.quota_deficits(ledger_ops.area_recipients(areas),
+                                             ledger_ops.holdings(area_ledger, contributions), quota)
+    deficits = keep(deficits.filter(F.col("deficit") > 0).select(F.col("nom").alias("area"), "theme", "deficit"))
     own = area_ledger.select(F.col("nom").alias("area"), "reference").distinct()
 
     # Tier 1: postal codes starting with the area key.
@@ -262,6 +267,32 @@ def top_up(spark: SparkSession, contributions: DataFrame, representatives: DataF
             .unionByName(new.withColumn("run_id", F.lit(run_id))))
 
 
+def replacements(spark: SparkSession, contributions: DataFrame, bridge_rows: DataFrame, postal_communes: DataFrame,
+                 ledger: DataFrame, withdrawn: DataFrame, seed: int | str = DEFAULT_SEED) -> DataFrame:
+    """A new pick for every withdrawn reference that a recipient holds.
+
+    Recipients draw as many references of a theme as they lose, by the usual
+    tiers; one that the register no longer lists has no district of its own.
+    ``replacement`` and ``tier`` are null when the pools are exhausted.
+    """
+    keys = ["nom", "prenom", "theme"]
+    own = ledger.select("nom", "prenom", "reference").distinct().withColumn("theme", text.theme_of(F.col("reference")))
+    lost = materialize(own.where(F.col("theme").isin(*text.THEMES)).join(bounded_broadcast(withdrawn.select("reference").distinct()), "reference", "left_semi"))
+    deficits = keep(lost.groupBy(*keys).agg(F.count("*").alias("deficit")))
+    most = own.groupBy(*keys).agg(F.count("*").alias("held")).join(deficits, keys).agg(F.max(F.col("held") + F.col("deficit"))).first()[0] or 1
+    pool = materialize(eligible_pool(contributions).join(withdrawn, "reference", "left_anti"))
+    is_area = F.col("prenom") == ledger_ops.AREA_FIRST_NAME
+    people = deficits.where(~is_area)
+    reps = representative_selection(contributions, bridge_rows, people, ledger, most, seed, pool, people)
+    areas = area_selection(spark, contributions, postal_communes, ledger, most, seed, pool, deficits.where(is_area))
+    picks = reps.select(*keys, "reference", "tier").unionByName(areas.select(
+        F.col("area").alias("nom"), F.lit(ledger_ops.AREA_FIRST_NAME).alias("prenom"), "theme", "reference", "tier"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("reference"))
+    drawn = picks.withColumn("place", place).withColumnRenamed("reference", "replacement")
+    return lost.withColumn("place", place).join(drawn, [*keys, "place"], "left").select(
+        "nom", "prenom", "reference", "theme", "replacement", "tier")
+
+
 def area_pool_sizes(spark: SparkSession, eligible_refs: DataFrame, areas: DataFrame) -> DataFrame:
     """Area and parent candidate pool sizes per area key and theme."""
     keyed = areas.select("area", codes.parent_area(F.col("area")).alias("parent"))

@@ -144,6 +144,38 @@ def refresh_reading_packs(spark: SparkSession, base: str, pack_dir: str | None =
     return report
 
 
+def replace_withdrawn_contributions(spark: SparkSession, base: str, decisions: DataFrame, run_id: str = "run-replacements",
+                                    out: str | None = None, pack_dir: str | None = None,
+                                    seed: int | str = sampling.DEFAULT_SEED) -> DataFrame:
+    """Take withdrawn contributions out of every pack and give their readers others.
+
+    Withdrawn are the references in ``decisions`` and those whose documents are
+    all trashed.  The affected packs in ``pack_dir`` are rendered again, others
+    stay.  Then the ledger is written as a new version at ``out``/ledger, without
+    the withdrawn picks and with the replacements under ``run_id``.  The ledger
+    comes last and the draw is seeded, so a job that was stopped can be run
+    again.  Returns every withdrawn pick with its replacement.
+    """
+    out = out or scratch_path(spark, "withdrawn")
+    contributions, stored = inputs.contributions(spark, base), store.read_stored(spark, f"{out}/ledger")
+    ledger = (inputs.ledger(spark, base) if stored is None else stored).select("reference", "nom", "prenom", "run_id")
+    trashed = contrib_ops.trashed_references(contrib_ops.latest_versions(contributions))
+    withdrawn = materialize(decisions.select("reference").unionByName(trashed).distinct())
+    report = materialize(sampling.replacements(spark, contributions, inputs.bridge(spark, base), inputs.postal_communes(spark, base),
+                                               ledger, withdrawn, seed))
+    if report.isEmpty():
+        return report
+    drawn = report.where("replacement IS NOT NULL").select(F.col("replacement").alias("reference"), "nom", "prenom", F.lit(run_id).alias("run_id"))
+    renewed = materialize(ledger.join(report, ["nom", "prenom", "reference"], "left_anti").select(*ledger.columns).unionByName(drawn))
+    affected = report.select("nom", "prenom").distinct()
+    # A recipient that is left with nothing gets an empty pack in place of the old one.
+    held = renewed.join(affected, ["nom", "prenom"], "left_semi").select("nom", "prenom", "reference").distinct().unionByName(
+        affected.withColumn("reference", F.lit(None).cast("string")))
+    store.write_packs(packs_of(spark, base, contributions, held), pack_dir or scratch_path(spark, "packs"))
+    store.write_table(renewed, f"{out}/ledger")
+    return report
+
+
 def pack_delivery_manifest(spark: SparkSession, base: str, pack_dir: str, out: str) -> DataFrame:
     """Every pack stored in ``pack_dir`` with its kind, e-mail address and file, also written to ``out`` as CSV."""
     emails = reports.representative_emails(spark, base).groupBy(F.col("slug").alias("key")).agg(F.min("email").alias("email"))
