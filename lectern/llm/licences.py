@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 THIS = r"((this|the) (file|work|software|code|program|project|library|package|repository|module|text) is )?"
-# The usual notice of the GPL; some write it as one sentence, some with semicolons.
-FREE = (r"(.* is free software )?you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e"
-        r"( as published by the free software foundation)?")
+# The usual notice of the GPL and its sisters; some write it as one sentence, some with semicolons.
+FREE, AFFERO, LESSER = (
+    r"(.* is free software )?you can redistribute it and or modify it under the terms of the gnu " + name + r"general public licen[sc]e"
+    r"( as published by the free software foundation)?" for name in ("", "affero ", "(lesser|library) "))
 # Known sentences: identifier and normalised wording as a pattern (lower case, single blanks, no punctuation).
 SENTENCES = (
     ("apache2", THIS + r"licensed under the apache licen[sc]e version 2( 0)?( the licen[sc]e)?"),
@@ -30,6 +31,14 @@ SENTENCES = (
     ("gpl-free-3", FREE + r" version 3\b.*"),
     ("gpl-free-2", FREE + r" version 2\b.*"),
     ("gpl-free", FREE + r"( .*)?"),
+    ("agpl-free-3-later", AFFERO + r" (either )?version 3( 0)?( of the licen[sc]e)? or (at your option )?any later version"),
+    ("agpl-free", AFFERO + r"( .*)?"),
+    ("agpl", THIS + r"licensed under the gnu affero general public licen[sc]e version 3( 0)?"),
+    ("lgpl-free-3-later", LESSER + r" (either )?version 3( 0)?( of the licen[sc]e)? or (at your option )?any later version"),
+    ("lgpl-free-2-1-later", LESSER + r" (either )?version 2 1( of the licen[sc]e)? or (at your option )?any later version"),
+    ("lgpl-free", LESSER + r"( .*)?"),
+    ("lgpl", THIS + r"licensed under the gnu lesser general public licen[sc]e version 3( 0)?"),
+    ("gpl-2-1-later", r"either version 2 1( of the licen[sc]e)? or (at your option )?any later version"),
     ("gpl-later", r"either version 3( of the licen[sc]e)? or (at your option )?any later version"),
     ("gpl-2-later", r"either version 2( of the licen[sc]e)? or (at your option )?any later version"),
     ("cc-by-nc", THIS + r"licensed under (a )?(cc by nc|creative commons attribution noncommercial) 4 0.*"),
@@ -37,6 +46,16 @@ SENTENCES = (
     ("cc-by", THIS + r"licensed under (a )?(cc by|creative commons attribution) 4 0( international)?( licen[sc]e)?"),
     ("bsd-use", r"redistribution and use in source and binary forms with or without modification are permitted .*"),
     ("bsd-name", r"neither the name of .* may be used to endorse or promote products .*"),
+    # The stop in "v. 2.0" ends the sentence; only version 2.0 has this wording.
+    ("mpl", r"this source code form is subject to the terms of the mozilla public licen[sc]e( v(ersion)?)?( 2 0)?"),
+    ("mpl-under", THIS + r"licensed under the mozilla public licen[sc]e version 2( 0)?"),
+    ("isc", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"
+            r" provided that the above copyright notice and this permission notice appear in all copies"),
+    ("0bsd", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost", r"(distributed|licensed) under the boost software licen[sc]e version 1 0"),
+    ("cc0", r"to the extent possible under law .* waived all copyright and related or neighbou?ring rights to .*"),
+    ("cc0-under", THIS + r"(licensed under|released under|dedicated to the public domain under) (the )?(cc0|creative commons zero)( 1 0)?( universal)?( licen[sc]e)?"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain"),
     ("reserved", r"all rights reserved"),
 )
 # Ordered rules: licence, and the identifiers that must follow each other (others may stand between).
@@ -47,13 +66,23 @@ RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
     ("MIT", ("mit-grant",)),
     ("MIT", ("mit",)),
+    ("AGPL-3.0-or-later", ("agpl-free-3-later",)),
+    ("AGPL-3.0-or-later", ("agpl-free", "gpl-later")),
+    # Without a version, any published one may be chosen.
+    ("AGPL-1.0-or-later", ("agpl-free",)),
+    ("AGPL-3.0", ("agpl",)),
+    ("LGPL-3.0-or-later", ("lgpl-free-3-later",)),
+    ("LGPL-2.1-or-later", ("lgpl-free-2-1-later",)),
+    ("LGPL-2.1-or-later", ("lgpl-free", "gpl-2-1-later")),
+    ("LGPL-3.0-or-later", ("lgpl-free", "gpl-later")),
+    ("LGPL-2.0-or-later", ("lgpl-free",)),
+    ("LGPL-3.0", ("lgpl",)),
     ("GPL-3.0-or-later", ("gpl-free-3-later",)),
     ("GPL-2.0-or-later", ("gpl-free-2-later",)),
     ("GPL-3.0", ("gpl-free-3",)),
     ("GPL-2.0", ("gpl-free-2",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-later")),
     ("GPL-2.0-or-later", ("gpl-free", "gpl-2-later")),
-    # Without a version, any published one may be chosen.
     ("GPL-1.0-or-later", ("gpl-free",)),
     ("GPL-3.0", ("gpl",)),
     ("BSD-3-Clause", ("bsd-use", "bsd-name")),
@@ -61,10 +90,18 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-4.0", ("cc-by",)),
+    ("MPL-2.0", ("mpl",)),
+    ("MPL-2.0", ("mpl-under",)),
+    ("ISC", ("isc",)),
+    ("0BSD", ("0bsd",)),
+    ("BSL-1.0", ("boost",)),
+    ("CC0-1.0", ("cc0",)),
+    ("CC0-1.0", ("cc0-under",)),
+    ("Unlicense", ("unlicense",)),
     ("LicenseRef-all-rights-reserved", ("reserved",)),
 )
 # Words of which every known sentence holds one: others are not normalised.
-CUES = r"(?i)licen[sc]ed|licen[sc]e|permission|copyright|redistribut|endorse|rights\s+reserved|any\s+later\s+version"
+CUES = r"(?i)licen[sc]ed|licen[sc]e|permission|copyright|redistribut|endorse|rights\s+reserved|any\s+later\s+version|unencumbered|public\s+domain"
 # Comment marks at the begin of a line.
 MARKS = r"(?m)^[ \t]*(?:(?:[/*#;%!>|]+|--+|<!--|(?:rem|REM|dnl)\b)[ \t]*)+"
 # Known sentences take fewer lines than this.

@@ -19,7 +19,7 @@ DOMAIN_RULES = (
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 )
-# Patterns over host and path for what no domain list names: action, expression, words it needs.
+# Patterns over host and path for what no domain list names: action, expression, all words it needs.
 PATTERN_RULES = (
     ("block", r"(^|[.-])spam-[^/]*", "spam"),
     ("block", r"(^|[.-])(?:cheap|buy)-pill\b", "pill"),
@@ -31,6 +31,12 @@ PATTERN_RULES = (
     ("block", r"(^|[.-])torrent[.-]", "torrent"),
     ("block", r"(^|[.-])bets[.-]", "bets"),
     ("block", r"(^|[.-])ads[.-]", "ads"),
+    ("block", r"(^|[.-])adult-(?:[a-z]+-)?dating[.-]", "adult dating"),
+    # Pages of forms and scripts hold no running text.
+    ("block", r"/wp-login\.php$", "wp login php"),
+    ("block", r"/cgi-bin/", "cgi bin"),
+    ("block", r"/user/login(?:/|$)", "user login"),
+    ("block", r"/shopping-cart(?:/|$)", "shopping cart"),
 )
 
 
@@ -49,7 +55,7 @@ def default_rules(spark: SparkSession) -> DataFrame:
     """Rules as rows: name (null for patterns), action, pattern, words, rank (the highest decides)."""
     listed = [(rule, action, r"(?s)^(?:[^/]*\.)?\Q" + rule + r"\E", 1_000_000 + len(rule)) for action, rule in DOMAIN_RULES]
     rows = [(r, a, p, [w for w in r.replace("/", ".").split(".") if w], n) for r, a, p, n in listed]
-    rows += [(None, a, p, [w], i) for i, (a, p, w) in enumerate(PATTERN_RULES)]
+    rows += [(None, a, p, w.split(), i) for i, (a, p, w) in enumerate(PATTERN_RULES)]
     return spark.createDataFrame(rows, "rule string, action string, pattern string, words array<string>, rank int")
 
 

@@ -32,6 +32,17 @@ it under the terms of the GNU General Public License as published by
 the Free Software Foundation; either version 2 of the License, or
 (at your option) any later version."""
 
+LGPL = GPL_2.replace("This program", "This library").replace("GNU General", "GNU Lesser General").replace("version 2 ", "version 2.1 ")
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+CC0 = """To the extent possible under law, A. Writer
+has waived all copyright and related or neighboring rights to
+Some Work. This work is published from: France."""
+
 
 def commented(text: str, mark: str) -> str:
     return "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
@@ -43,6 +54,12 @@ def commented(text: str, mark: str) -> str:
     (GPL.replace("\n", " "), ["GPL-3.0-or-later"]), (GPL_2.replace("version 2", "version 3"), ["GPL-3.0-or-later"]),
     ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
      ["GPL-1.0-or-later"]),
+    (LGPL, ["LGPL-2.1-or-later"]), (LGPL.replace("version 2.1", "version 3"), ["LGPL-3.0-or-later"]), (LGPL.replace(";", ","), ["LGPL-2.1-or-later"]),
+    (GPL.replace("GNU General", "GNU Affero General"), ["AGPL-3.0-or-later"]),
+    (ISC, ["ISC"]), (ISC.replace(", provided", ".\n\nProvided"), ["0BSD"]), (commented(MPL, "//"), ["MPL-2.0"]), (CC0.replace("A. Writer", "A Writer"), ["CC0-1.0"]),
+    ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.", ["Unlicense"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]), ("The castle is in the public domain.", []),
+    (f"{LGPL}\n\n{GPL_2}\n\n{MPL}", ["LGPL-2.1-or-later", "GPL-2.0-or-later", "MPL-2.0"]),
     ("This project is licensed under the MIT License.", ["MIT"]),
     ("A heading\nLicensed under the MIT License\nand more text", ["MIT"]),
     ("Copyright 2020 A. Writer\r\nAll rights\r\nreserved.\r\n\r\nText", ["LicenseRef-all-rights-reserved"]),
