@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lectern.operators import ledger as ledger_ops
@@ -59,6 +58,14 @@ def test_tiers_follow_their_pools(rep_state):
     for (n, p, t) in {(n, p, t) for n, p, t, _, tier in picks if tier != "local"}:
         local_pool = {ref for ref, z in eligible.items() if z in links[(n, p)] and ref[0] == t}
         assert all((n, p, ref) in held or (n, p, ref) in picked for ref in local_pool)
+    # Who still lacks some has exhausted the local pool, and nobody has left anything of that theme over.
+    taken = {ref for _, _, ref in held | picked}
+    left = Counter(ref[0] for ref in eligible if ref not in taken)
+    assert picks
+    for (n, p, t), deficit in deficits.items():
+        if p and got[n, p, t] < deficit:
+            assert left[t] == 0
+            assert all((n, p, ref) in held or (n, p, ref) in picked for ref, z in eligible.items() if z in links[(n, p)] and ref[0] == t)
 
 
 def test_selection_does_not_depend_on_partitioning(spark, sf01):
@@ -123,14 +130,12 @@ def test_seeded_draw_sizes_and_reproducibility(spark, sf01):
     assert sorted(map(tuple, drawn)) == sorted(map(tuple, again))
 
 
-def test_seeded_draw_is_uniform_across_seeds(spark):
-    # Made-up pool for the test: one group of 10 references, draw 2, 400 seeds.
-    rows = [(f"1-{i}", "1", "75011") for i in range(10)]
-    pool = spark.createDataFrame(rows, "reference string, theme string, author_zip_code string")
-    keyed = pool.withColumn("seed", F.explode(F.transform(F.sequence(F.lit(0), F.lit(399)), lambda s: s.cast("string"))))
-    # Same hash as the draw order, with the seed taken from a column.
-    ranked = keyed.withColumn("h", F.xxhash64(F.col("seed"), F.col("reference")))
-    w = Window.partitionBy("seed").orderBy("h", "reference")
-    picked = ranked.withColumn("rn", F.row_number().over(w)).filter("rn <= 2")
-    counts = Counter(r.reference for r in picked.collect())
-    assert len(counts) == 10 and min(counts.values()) > 40 and max(counts.values()) < 120
+def test_seeded_draw_is_uniform(spark):
+    # A made-up pool for the test: 400 postal codes with 10 references each, of which 2 are drawn.
+    pool = spark.createDataFrame([(f"1-{group}-{i}", "1", f"{group:05d}") for group in range(400) for i in range(10)],
+                                 "reference string, theme string, author_zip_code string")
+    for seed in (1, 2):
+        drawn = [r.reference for r in sampling.seeded_draw(pool, 2, seed).collect()]
+        counts = Counter(reference[-1] for reference in drawn)
+        assert len(drawn) == 800 and len(counts) == 10 and min(counts.values()) > 40 and max(counts.values()) < 120
+    assert set(drawn) != {r.reference for r in sampling.seeded_draw(pool, 2, 1).collect()}
