@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.llm import mixing, packing, personal, quality, similar
+from lectern.llm import flow, mixing, packing, personal, quality, similar
 from lectern.llm.jobs import tokenizer_file
 from lectern.session import scratch_path
 from lectern.tables import read_table
@@ -49,10 +49,22 @@ STAGES = [
 ]
 
 
+def run_stages(spark: SparkSession, base: str) -> list[DataFrame]:
+    """The stored documents and what each stage made of them, as written to the shared folder."""
+    tables, folder = [read_table(spark, base, "documents")], scratch_path(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, tables[-1], base).write.parquet(f"{folder}/{number}")
+        tables.append(spark.read.parquet(f"{folder}/{number}"))
+    return tables
+
+
 def run(spark: SparkSession, base: str) -> DataFrame:
     """Apply all stages to the stored documents and return the last one's result."""
-    docs, folder = read_table(spark, base, "documents"), scratch_path(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, base).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
-    return docs
+    return run_stages(spark, base)[-1]
+
+
+def source_report(spark: SparkSession, base: str) -> DataFrame:
+    """Run all stages and tell how many documents and tokens of each source and language every stage keeps."""
+    *texts, packed = run_stages(spark, base)
+    counts = [flow.stage_counts(docs, tokenizer_file()) for docs in texts]
+    return flow.follow(["documents", *(name for name, _ in STAGES)], [*counts, flow.packed_counts(packed, texts[-1])])
