@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lectern.functions.json import CONTRIBUTION_COLUMNS
 from lectern.operators import upsert
+from lectern.plans import store
 from lectern.session import bounded_broadcast
 from lectern.sources import feed as feed_source
 from lectern.tables import table_path
@@ -136,8 +137,9 @@ def start_district_counts(stored_stream: DataFrame, feed_stream: DataFrame, brid
 
     Stored rows and valid feed documents flow through one deduplication on
     (district, kind, value) held in the checkpointed state store, then a
-    count per district.  Each batch replaces the result table with the
-    complete counts.
+    count per district.  Each batch writes the complete counts as the next
+    version of the result table, so readers (``store.read_stored``) always find
+    a complete one.
     """
     links = bounded_broadcast(bridge_rows.select("dep", "circo", "code_postal").distinct())
     feed_docs = feed_source.feed_documents(feed_stream).select("id", "author_id", "author_zip_code")
@@ -148,7 +150,7 @@ def start_district_counts(stored_stream: DataFrame, feed_stream: DataFrame, brid
         F.sum(F.when(F.col("kind") == "contrib", 1).otherwise(0)).cast("bigint").alias("contribs"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        store.write_table(batch, result_path)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
