@@ -4,8 +4,8 @@ The first pass finds the terms that enough documents of a language use.  They
 are dealt into shards, and each shard gets a minimal perfect hash: levels of bits
 in which every term has a bit of its own, whose rank is the term's slot.  The
 second pass looks up every distinct term of a slice in the broadcast shards,
-compares it with the term stored in its slot, and counts in dense arrays with
-one place per slot and group.
+compares it with the term stored in its slot, and counts the slots that each
+group uses.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ TOP_TERMS = 10
 SHARD_TERMS = 65_536
 # Shards are broadcast in turns of at most about so many bytes; each turn reads the texts once.
 TURN_BYTES = 128 << 20
-# Counters are passed on when they take so many bytes.
+# Counts of used slots are added up, and then passed on, when they take so many bytes.
 COUNTER_BYTES = 64 << 20
 LEVELS = 32
 # Slots whose counts are compared in one task.
@@ -142,27 +142,39 @@ def _opened(shards: pa.Table) -> dict[str, tuple[int, dict[int, PerfectHash]]]:
     return out
 
 
+def added_up(places: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places in order, each with the sum of its counts."""
+    place, n = np.concatenate([np.zeros(0, np.int64), *places]), np.concatenate([np.zeros(0, np.int64), *counts])
+    order = np.argsort(place, kind="stable")
+    place, n = place[order], n[order]
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    return place[first], np.add.reduceat(n, first) if len(first) else n
+
+
 def count_slots(docs: DataFrame, shards: pa.Table) -> DataFrame:
     """Occurrences of the shards' terms in every group: lang, source, shard, slot, n."""
     held = docs.sparkSession.sparkContext.broadcast(shards)
 
     def count(batches):
         hashes = _opened(held.value)
-        # Every language has its shards' slots in a row; every group has such a row of counters.
+        # Every language has its shards' slots in a row; every group numbers such a row of places.
         starts = {lang: np.cumsum([0] + [len(h.terms) for h in own.values()]) for lang, (_, own) in hashes.items()}
         base: dict[tuple[str, str], int] = {}
-        counters = np.zeros(0, np.int64)
+        end, size = 0, 0
+        places: list[np.ndarray] = []
+        counts: list[np.ndarray] = []
 
         def passed_on():
+            place, n = added_up(places, counts)
             for (lang, source), at in base.items():
                 bounds = starts[lang]
-                row = counters[at:at + bounds[-1]]
-                used = np.flatnonzero(row)
+                own = slice(*np.searchsorted(place, [at, at + bounds[-1]]))
+                used = place[own] - at
                 part = np.searchsorted(bounds, used, "right") - 1
                 names = np.array(list(hashes[lang][1]), np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(used), pa.string()), pa.array([source] * len(used), pa.string()), pa.array(names[part]),
-                     pa.array(used - bounds[part]), pa.array(row[used])], ["lang", "source", "shard", "slot", "n"])
+                     pa.array(used - bounds[part]), pa.array(n[own])], ["lang", "source", "shard", "slot", "n"])
 
         for batch in batches:
             groups = pa.StructArray.from_arrays([batch.column(0), batch.column(1)], ["lang", "source"]).to_pylist()
@@ -184,16 +196,22 @@ def count_slots(docs: DataFrame, shards: pa.Table) -> DataFrame:
                     mine = {g: i for g, i in number.items() if g[0] == lang}
                     for g in mine:
                         if g not in base:
-                            base[g] = len(counters)
-                            counters = np.append(counters, np.zeros(starts[lang][-1], np.int64))
+                            base[g] = end
+                            end += int(starts[lang][-1])
                     at = np.full(len(number), -1)
                     at[list(mine.values())] = [base[g] for g in mine]
                     place, offset = slot[code], at[group]
                     hit = (place >= 0) & (offset >= 0)
-                    np.add.at(counters, place[hit] + offset[hit], 1)
-                if counters.nbytes > COUNTER_BYTES:
-                    yield from passed_on()
-                    base, counters = {}, np.zeros(0, np.int64)
+                    used, n = np.unique(place[hit] + offset[hit], return_counts=True)
+                    places.append(used)
+                    counts.append(n)
+                    size += used.nbytes + n.nbytes
+                if size > COUNTER_BYTES:
+                    place, n = added_up(places, counts)
+                    places, counts, size = [place], [n], place.nbytes + n.nbytes
+                    if size > COUNTER_BYTES // 2:
+                        yield from passed_on()
+                        places, counts, size = [], [], 0
         yield from passed_on()
 
     return docs.select("lang", "source", "text").mapInArrow(

@@ -59,6 +59,17 @@ def test_odd_rows(spark):
     assert divergence.divergence(df.limit(0)).count() == 0
 
 
+def test_counting_takes_room_for_used_terms_only(spark, monkeypatch):
+    # 40 sources with 50 terms each: 2,000 used counts, where a place for every source and term would make 80,000.
+    rows = [(" ".join(f"{'abcdefghij'[i // 10]}{'abcdefghij'[i % 10]}{'klmnopqrst'[s // 10]}{'klmnopqrst'[s % 10]}" for i in range(50)), "fr", f"s{s}")
+            for _ in range(25) for s in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string").coalesce(1)
+    shards = divergence.shard_hashes(divergence.term_documents(docs)).toArrow()
+    monkeypatch.setattr(divergence, "COUNTER_BYTES", 100_000)
+    counted = divergence.count_slots(docs, shards).collect()
+    assert len(counted) == 2000 and {r.n for r in counted} == {25}
+
+
 def test_perfect_hash_is_minimal_and_knows_its_terms():
     terms = pa.array([f"term{i}" for i in range(5000)], pa.large_string())
     built = divergence.PerfectHash.build(terms)
