@@ -24,28 +24,32 @@ def copied_passages(latest: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame
 
     Gives all words of the document, those that lie in a shared passage, and the
     greatest number of authors who hold one and the same passage of it.
-    Passages travel as 128-bit hashes.  A row without an author adds none, but
-    its own copied words are found.
+    Every passage travels once to its equals and back to its document, so it,
+    its document and its author are hashes on the way.  A row without an author
+    adds none, but its own copied words are found.
     """
-    answers = latest.select("id", "author_id", F.posexplode(answer_words()).alias("answer", "words")).where(F.size("words") >= length)
+    answers = latest.where("id IS NOT NULL").select(
+        F.xxhash64("id").alias("document"), F.when(F.col("author_id").isNotNull(), F.xxhash64("author_id")).alias("author"),
+        F.posexplode(answer_words()).alias("answer", "words")).where(F.size("words") >= length)
 
     def passage(at: Column) -> Column:
         words = F.slice("words", at, F.lit(length))
-        return F.struct(at.alias("at"), F.xxhash64(words).alias("h1"), F.xxhash64(F.lit(length), words).alias("h2"))
+        return F.struct(at.alias("at"), F.xxhash64(words).alias("h1"), F.hash(words).alias("h2"))
 
-    passages = answers.select("id", "author_id", "answer", F.inline(
+    passages = answers.select("document", "author", "answer", F.inline(
         F.transform(F.sequence(F.lit(1), F.size("words") - length + 1), passage)))
-    key = ["h1", "h2"]
-    # The least and the greatest author tell whether there are two, without a list of authors for every passage.
-    shared = passages.groupBy(*key).agg(F.min("author_id").alias("low"), F.max("author_id").alias("high")).where("low < high").select(*key)
-    found = materialize(passages.join(shared, key, "left_semi"))
-    authors = found.groupBy(*key).agg(F.count_distinct("author_id").alias("authors"))
+    # Authors in order are numbered, so that the last number is how many there are.
+    equal = Window.partitionBy("h1", "h2")
+    number = F.dense_rank().over(equal.orderBy(F.col("author").asc_nulls_last()))
+    found = passages.withColumn("number", F.when(F.col("author").isNotNull(), number)).withColumn(
+        "authors", F.max("number").over(equal)).where("authors > 1").select("document", "answer", "at", "authors")
     # Each passage covers its words up to the start of the next one.
-    following = F.lead("at").over(Window.partitionBy("id", "answer").orderBy("at"))
-    copied = found.join(authors, key).withColumn("covered", F.least(F.coalesce(following - F.col("at"), F.lit(length)), F.lit(length))).groupBy(
-        "id").agg(F.sum("covered").alias("copied"), F.max("authors").alias("authors"))
+    following = F.lead("at").over(Window.partitionBy("document", "answer").orderBy("at"))
+    copied = found.withColumn("covered", F.least(F.coalesce(following - F.col("at"), F.lit(length)), F.lit(length))).groupBy(
+        "document").agg(F.sum("covered").alias("copied"), F.max("authors").cast("bigint").alias("authors"))
     words = F.aggregate(F.transform(answer_words(), F.size), F.lit(0).cast("bigint"), lambda total, n: total + n)
-    return latest.select("id", "reference", words.alias("words")).join(copied, "id").select("id", "reference", "words", "copied", "authors")
+    return latest.where("id IS NOT NULL").select("id", "reference", words.alias("words"), F.xxhash64("id").alias("document")).join(
+        copied, "document").select("id", "reference", "words", "copied", "authors")
 
 
 def district_key_words(latest: DataFrame, bridge_rows: DataFrame, top: int = KEY_WORDS) -> DataFrame:

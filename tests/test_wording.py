@@ -30,6 +30,12 @@ def test_passages_need_twenty_words_and_two_authors(spark):
     assert got == {"a": (20, 20, 2), "b": (21, 20, 2), "j": (21, 20, 2), "k": (45, 45, 2), "l": (30, 30, 2)}
 
 
+def test_passages_are_shuffled_once(spark):
+    found = copied_passages(documents(spark, [("a", "A", None, ["x " * 25]), ("b", "B", None, ["x " * 25])]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(h1") == 1
+
+
 def test_key_words_count_documents_once(spark):
     rows = [("a", "A", "01000", ["Pont pont PONT route"]), ("b", "B", "01000", ["pont", "route"]), ("c", "C", "02000", ["route"]),
             ("d", "D", None, ["route"]), ("e", "E", "02000", None)]
