@@ -78,7 +78,8 @@ def load_json_exports(spark: SparkSession, path: str | list[str], out: str) -> D
 
     Unusable content goes to ``quarantine`` with its file, line and reason.
     """
-    values = exports.read_json_values(spark, path)
+    # Both tables below read the values, so the files are cut into them once.
+    values = exports.read_json_values(spark, path, lambda pieces: store.write_table(pieces, f"{out}/pieces"))
     store.write_table(feed.quarantine(values), f"{out}/quarantine")
     return store.write_table(feed.feed_documents(values).select("file_name", *CONTRIBUTION_COLUMNS), f"{out}/documents")
 

@@ -10,19 +10,25 @@ cross the border between two blocks are put together in a second step.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A whole string, or a character that opens or closes a value.  Strings never span lines.
-STRUCTURE = re.compile(r'"(?:[^"\\]|\\.)*+"|[{}\[\]]')
+# Up to the next character that opens or closes a value, or to the end, over whole strings.  Strings never span lines.
+STRUCTURE = re.compile(r'(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+"|")*+(?:([{}\[\]])|\Z)')
 BROKEN = "!"
 Piece = tuple[int, bool, bool, str]  # line, begins in an earlier block, goes on in the next, text
 
 
+def marks(text: str) -> Iterator[tuple[str, int]]:
+    """The braces and brackets outside of strings, with their places."""
+    return ((found[1], found.start(1)) for found in STRUCTURE.finditer(text) if found[1])
+
+
 class JsonValues:
     """Documents: objects that stand alone or in an array that stands alone.
 
@@ -30,6 +36,9 @@ class JsonValues:
     them all, every line that begins with a brace or bracket starts a new value.
     """
 
+    # Inside a value, lines without any of these belong to it as they are.
+    turns = r"[{}\[\]]"
+
     def __init__(self, state: str, first: bool):
         self.by_line = state == BROKEN
         self.open = [] if self.by_line else list(state)
@@ -43,14 +52,13 @@ class JsonValues:
         closed = before.count("-")
         opened = list(before[closed:])
         for text in lines:
-            for found in STRUCTURE.finditer(text):
-                if found[0] in "{[":
-                    opened.append(found[0])
-                elif found[0] in "}]":
-                    if opened:
-                        opened.pop()
-                    else:
-                        closed += 1
+            for mark, _ in marks(text):
+                if mark in "{[":
+                    opened.append(mark)
+                elif opened:
+                    opened.pop()
+                else:
+                    closed += 1
         return "-" * closed + "".join(opened)
 
     @staticmethod
@@ -87,12 +95,11 @@ class JsonValues:
         if self.line is None:
             self.line = line
         at = 0
-        for found in STRUCTURE.finditer(text):
-            mark = found[0]
+        for mark, place in marks(text):
             if mark in ("{", "["):
                 if not self.inside() and (mark == "{" or self.open):
-                    yield from self.stray(text[at:found.start()], line)
-                    at, self.line = found.start(), line
+                    yield from self.stray(text[at:place], line)
+                    at, self.line = place, line
                     if mark == "[":  # an array in an array is no list of documents: it stays one value
                         self.held.append("[")
                 self.open.append(mark)
@@ -100,9 +107,9 @@ class JsonValues:
                 was_inside = self.inside()
                 self.open.pop()
                 if was_inside and not self.inside():
-                    self.held.append(text[at:found.end()] + "]" * (mark == "]"))
+                    self.held.append(text[at:place + 1] + "]" * (mark == "]"))
                     yield self.done()
-                    at = found.end()
+                    at = place + 1
         if self.inside():
             self.held.append(text[at:])
         else:
@@ -116,7 +123,7 @@ class JsonValues:
             yield self.done(more)
             return
         rest = JsonValues(BROKEN, True)  # the file ends inside a document
-        for i, text in enumerate(self.held):
+        for i, text in enumerate("\n".join(self.held).split("\n")):
             yield from rest.take(text, self.line + i)
         yield from rest.finish(False)
 
@@ -124,6 +131,8 @@ class JsonValues:
 class CsvRecords:
     """Records: lines up to one that leaves no quote open.  The state is an open quote."""
 
+    turns = '"'
+
     def __init__(self, state: str, first: bool):
         self.quoted = self.continues = state == '"'
         self.held: list[str] = []
@@ -178,6 +187,14 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, b
             before = key
 
 
+def _stretches(lines: pa.Array, turns: str) -> Iterator[tuple[str, int, bool]]:
+    """Lines that ``turns`` matches, one by one, and those between them put together: text, lines, whether it matches."""
+    match = pc.match_substring_regex(lines, turns).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.concatenate([[True], match[1:] | match[:-1], [True]]))
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), lines), "\n")
+    return zip(texts.to_pylist(), np.diff(edges).tolist(), match[edges[:-1]].tolist())
+
+
 def block_starts(lines: DataFrame, kind: type) -> DataFrame:
     """How each block starts: file_name, block, state, and first_line, the lines before it."""
 
@@ -188,7 +205,7 @@ def block_starts(lines: DataFrame, kind: type) -> DataFrame:
                 if row:
                     yield pa.RecordBatch.from_pylist([row])
                 row = {"file_name": run.column(0)[0].as_py(), "block": run.column(1)[0].as_py(), "change": "", "lines": 0}
-            row["change"] = kind.change(run.column(2).to_pylist(), row["change"])
+            row["change"] = kind.change((text for text, _, turns in _stretches(run.column(2), kind.turns) if turns), row["change"])
             row["lines"] += len(run)
         if row:
             yield pa.RecordBatch.from_pylist([row])
@@ -204,8 +221,12 @@ def block_starts(lines: DataFrame, kind: type) -> DataFrame:
     return summed.groupBy("file_name").applyInArrow(follow, "file_name string, block long, state string, first_line long")
 
 
-def read_values(spark: SparkSession, path: str | list[str], kind: type) -> DataFrame:
-    """Every value of the files: file_name, line_no (from 1, where it begins), body, received_at."""
+def read_values(spark: SparkSession, path: str | list[str], kind: type, stored: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Every value of the files: file_name, line_no (from 1, where it begins), body, received_at.
+
+    ``stored`` writes a table and reads it back.  With it, files are cut once,
+    however often the values are read; without it, large files are cut twice.
+    """
     lines = read_lines(spark, path)
     several = (F.col("block") > 0) | F.col("more")
     # One short row for each block of a large file: 800,000 rows for 100 TB.
@@ -229,16 +250,24 @@ def read_values(spark: SparkSession, path: str | list[str], kind: type) -> DataF
                 cutter = kind(run.column("state")[0].as_py() or "", run.column("block")[0].as_py() == 0)
                 line = run.column("first_line")[0].as_py() or 0
             last, found = run.slice(0, 1), []
-            for text in run.column("value"):
-                line += 1
-                found += cutter.take(text.as_py(), line)
+            for text, count, turns in _stretches(run.column("value"), kind.turns):
+                if cutter.held and not turns:
+                    cutter.held.append(text)
+                    line += count
+                    continue
+                for one in text.split("\n"):
+                    line += 1
+                    found += cutter.take(one, line)
             if found:
                 yield pieces(found)
         if cutter and (found := list(cutter.finish(last.column("more")[0].as_py()))):
             yield pieces(found)
 
-    whole = lines.mapInArrow(cut, schema).where("NOT continues AND NOT goes_on")
-    parts = lines.where(several).mapInArrow(cut, schema).where("continues OR goes_on")
+    if stored:
+        whole = parts = stored(lines.mapInArrow(cut, schema))
+    else:
+        whole, parts = lines.mapInArrow(cut, schema), lines.where(several).mapInArrow(cut, schema)
+    whole, parts = whole.where("NOT continues AND NOT goes_on"), parts.where("continues OR goes_on")
     # A part that begins in its own block starts a value; those that continue one follow it.
     order = Window.partitionBy("file_name").orderBy("block", "line_no", F.desc("continues"))
     joined = parts.withColumn("value", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(order)).groupBy("file_name", "value").agg(
@@ -248,15 +277,15 @@ def read_values(spark: SparkSession, path: str | list[str], kind: type) -> DataF
     return whole.select(*columns).unionByName(joined.select(*columns))
 
 
-def read_json_values(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_json_values(spark: SparkSession, path: str | list[str], stored: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """JSON documents of files in any layout, as lines of the feed.
 
     A file holds JSON values one after another, whatever their spacing and line
     breaks; arrays hold documents.  Anything else comes out as a body that the
-    feed's checks reject.
+    feed's checks reject.  ``stored`` is as for ``read_values``.
     """
     body = F.rtrim("body", F.lit(", \t\r\n"))
-    return read_values(spark, path, JsonValues).withColumn("body", body).where(~F.col("body").isin("", "[", "]"))
+    return read_values(spark, path, JsonValues, stored).withColumn("body", body).where(~F.col("body").isin("", "[", "]"))
 
 
 def read_csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:

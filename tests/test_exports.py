@@ -123,3 +123,16 @@ def test_csv_records_equal_the_csv_module(spark, compress, block, ending):
         got = sorted(csv_records.contribution_documents(records).collect(), key=lambda r: int(r.id[1:]))
     assert [(r.id, r.author_id, r.reference, r.title) for r in got] == [(r[0], r[1] or None, r[4] or None, None) for r in rows[1:]]
     assert [[tuple(a) for a in r.answers] for r in got] == [[("Une question, longue ?", r[2] or None), ("id2", r[3] or None)] for r in rows[1:]]
+
+
+def test_json_files_are_cut_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.json").write_text(json.dumps(documents(2), indent=1) + "\nnone")
+    plans = []
+    for name in ("quarantine", "feed_documents"):
+        def read(values, job=getattr(loading.feed, name)):
+            plans.append(values._jdf.queryExecution().executedPlan().toString())
+            return job(values)
+        monkeypatch.setattr(loading.feed, name, read)
+    loaded = loading.load_json_exports(spark, str(tmp_path / "a.json"), str(tmp_path / "out"))
+    assert sorted(r.id for r in loaded.collect()) == ["d0", "d1"]
+    assert plans and not any("MapInArrow" in plan for plan in plans)
