@@ -1,32 +1,77 @@
-"""Katz backoff language model over word n-grams.
-
-Every distinct n-gram of the corpus is a row of a table, with its count in the
-training texts; tables are partitioned by n-gram or context and grow with the
-corpus.  Good-Turing discounts take a part of the rare n-grams' probability, and
-each context spreads exactly that part over the words it was not seen with, in
-proportion to the model of the next lower order.  An n-gram's probability does
-not depend on the document, so it is worked out once, order by order, and then
-joined to the documents that hold it.
+"""Katz backoff language model over runs of three words.
+
+Every distinct run of the corpus gets a probability from its count in the
+training texts.  Good-Turing discounts take a part of the rare runs' probability,
+and each context spreads exactly that part over the words it was not seen with,
+in proportion to the model of the next shorter runs.
+
+Each token travels once, with the two words before it, to the share of the
+corpus that holds its middle word.  All runs with that middle word, and so all
+pairs that begin with it, meet there and can be counted and scored in place; only
+the sums of each document travel on.  A very frequent middle word has several
+shares, by the word before it, and the counts of its pairs are added up between
+them.  Frequent words travel as short numbers, all others as their hash.
 """
 
 from __future__ import annotations
 
-from math import log10
+from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.segments import mix, text_slices, words
-from lectern.session import materialize
+from lectern.session import keep
 
-# Words in the longest n-grams.
-ORDER = 3
 # Counts above this are not discounted.
 RELIABLE = 5
 BASE_EXTRA = 0.1
 END = int(mix(np.array([2], np.uint64)).view(np.int64)[0])
+# Tokens that one share holds on average, and that are dealt out at once.
+SHARE_TOKENS = 1 << 19
+# Bytes of text whose words are hashed at once.
+HASHED_BYTES = 1 << 19
+# Frequent words that have a number, at most.
+NUMBERED = 1 << 19
+# Runs with one middle word stay in one share up to this part of all tokens, and up to this many.
+SPREAD_PART = 1 / 256
+SPREAD_TOKENS = 1 << 22
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# Kinds of counts that shares add up: of words without a number, of pairs of a spread word, and of pairs and runs by their count.
+WORD, PAIR, PAIRS_SEEN, RUNS_SEEN = range(4)
+
+
+class Numbered(NamedTuple):
+    """The frequent words by number, most frequent first; number 0 stands for all others."""
+
+    hashes: np.ndarray
+    taught: np.ndarray  # count in training texts
+    ways: np.ndarray  # shares that runs with this middle word are spread over
+
+
+class Tokens(NamedTuple):
+    """The tokens of one share, each with the two words before it."""
+
+    row: np.ndarray
+    taught: np.ndarray
+    numbers: np.ndarray  # three rows: of the oldest word, the middle and the last
+    words: np.ndarray
+
+
+class Runs(NamedTuple):
+    """Distinct runs of a share and the distinct pairs that end them."""
+
+    run_of: np.ndarray  # of each token
+    context: np.ndarray
+    n: np.ndarray
+    pair_of: np.ndarray  # of each run
+    pair: np.ndarray
+    pair_n: np.ndarray
+    token: np.ndarray  # one token that ends in the pair
 
 
 def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,40 +85,158 @@ def held_out(key: str) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
-def ngrams(found: np.ndarray, first: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every token the hashes of the n-gram it ends, of the words before it, and of the n-gram without its first word.
+def joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hash of a run from those of its beginning and its last word."""
+    return mix(a.view(np.uint64) * GOLDEN + b.view(np.uint64)).view(np.int64)
 
-    A text begins after end tokens.
-    """
-    place = np.arange(len(found)) - np.repeat(first[:-1], np.diff(first))
 
-    def joined(oldest: int, newest: int) -> np.ndarray:
-        """Hash of the words from ``oldest`` to ``newest`` places back."""
-        out = np.zeros(len(found), np.uint64)
-        for back in range(oldest, newest - 1, -1):
-            word = np.where(place >= back, np.roll(found, back), END).view(np.uint64)
-            out = word if back == oldest else mix(out * np.uint64(0x9E3779B97F4A7C15) + word)
-        return out.view(np.int64)
+def word_counts(docs: DataFrame) -> DataFrame:
+    """All distinct words of texts (taught, text): word, n, the count in taught texts, and times, the count in all."""
+
+    def run(batches):
+        for batch in batches:
+            taught = batch.column(0).fill_null(False).to_numpy(zero_copy_only=False)
+            for row, data, bounds in text_slices(batch.column(1), HASHED_BYTES):
+                found, first = tokens(data, bounds)
+                word, which, times = np.unique(found, return_inverse=True, return_counts=True)
+                n = np.bincount(which, np.repeat(taught[row:row + len(first) - 1], np.diff(first)), len(word))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word, n.astype(np.int64), times)], ["word", "n", "times"])
 
-    return joined(order - 1, 0), joined(order - 1, 1), joined(order - 2, 0)
+    return docs.mapInArrow(run, "word long, n long, times long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
 
 
-def ngram_counts(docs: DataFrame, order: int) -> DataFrame:
-    """All distinct n-grams of texts (taught, text): gram, context, lower, and n, the count in taught texts."""
+def number_words(single: DataFrame, total: int) -> Numbered:
+    """Number the most frequent words, as many as fit."""
+    size = F.floor(F.log2("times") * 8)
+    least, held = None, 0
+    for r in sorted(single.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += r["count"]
+        if held > NUMBERED:
+            break
+        least = r.size
+    found = single.where(size >= least).toArrow() if least is not None else single.limit(0).toArrow()
+    word, n, times = (found.column(c).to_numpy() for c in ("word", "n", "times"))
+    order = np.lexsort((word, -times))
+    most = max(1, min(SPREAD_TOKENS, total * SPREAD_PART))
+    return Numbered(*(np.concatenate([[first], x[order]]).astype(kind) for first, x, kind in (
+        (0, word, np.int64), (0, n, np.int64), (1, np.ceil(times / most), np.int16))))
+
+
+def deal(docs: DataFrame, numbered: Numbered, shares: int) -> DataFrame:
+    """Deal the tokens of (row, key, taught, text) to shares by their middle word.
+
+    A row holds the tokens that one share gets from a block of texts: their
+    number n, the numbers of their words, and the hashes of words that have none.
+    ``first`` is the first text's row.  The first share of each block also gets
+    the keys and sizes of its texts.
+    """
+    order = np.argsort(numbered.hashes)
+    ordered = numbered.hashes[order]
+
+    def block(held):
+        found, sizes, taught = (np.concatenate([x[i] for x in held]) for i in range(3))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        near = order[np.minimum(np.searchsorted(ordered, found), len(order) - 1)]
+        number = np.where(numbered.hashes[near] == found, near, 0).astype(np.uint32)
+        end = number[-1]
+        hashes = [np.where(place >= back, np.roll(found, back), END) for back in (2, 1)] + [found]
+        numbers = [np.where(place >= back, np.roll(number, back), end) for back in (2, 1)] + [number]
+        way = mix(hashes[0].view(np.uint64)) % numbered.ways[numbers[1]].astype(np.uint64)
+        share = (mix(hashes[1].view(np.uint64) + way * GOLDEN) % np.uint64(shares)).astype(np.min_scalar_type(shares))
+        by_share = np.argsort(share, kind="stable")
+        used, starts = np.unique(share[by_share], return_index=True)
+        packed, others, counts = [], [], []
+        for at in np.split(by_share, starts[1:]):
+            steps = np.diff(owner[at], prepend=0) * 2 + taught[owner[at]]
+            columns = np.array([steps, *(x[at] for x in numbers)], np.uint32)
+            # Three bytes hold every number; equal places of the numbers lie together, which packs better.
+            packed.append(pa.compress(columns.view(np.uint8).reshape(4, -1, 4)[:, :, :3].transpose(0, 2, 1).tobytes(), "zstd", asbytes=True))
+            others.append(np.concatenate([h[at][x[at] == 0] for h, x in zip(hashes, numbers)]).tobytes())
+            counts.append(len(at))
+        ends = pa.array([0] + [len(sizes)] * len(used), pa.int32())
+        keys = pa.concat_arrays([x[4] for x in held])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)), pa.array([held[0][3]] * len(used), pa.int64()), pa.array(counts, pa.int32()), pa.array(packed, pa.binary()),
+             pa.array(others, pa.binary()), pa.ListArray.from_arrays(ends, keys), pa.ListArray.from_arrays(ends, pa.array(sizes, pa.int64()))],
+            ["share", "first", "n", "numbers", "others", "keys", "sizes"])
 
     def run(batches):
+        held, size = [], 0
         for batch in batches:
-            taught = batch.column(0).fill_null(False).to_numpy(zero_copy_only=False)
-            for row, data, bounds in text_slices(batch.column(1)):
+            taught = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
+            for row, data, bounds in text_slices(batch.column(3), HASHED_BYTES):
                 found, first = tokens(data, bounds)
-                gram, context, lower = ngrams(found, first, order)
-                gram, at, which = np.unique(gram, return_index=True, return_inverse=True)
-                counts = np.bincount(which, np.repeat(taught[row:row + len(first) - 1], np.diff(first)), len(gram))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (gram, context[at], lower[at], counts.astype(np.int64))], ["gram", "context", "lower", "n"])
+                end = row + len(first) - 1
+                held.append((found, np.diff(first), taught[row:end], batch.column(0)[row].as_py(), batch.column(1)[row:end]))
+                size += len(found)
+                if size >= SHARE_TOKENS:
+                    yield block(held)
+                    held, size = [], 0
+        if held:
+            yield block(held)
+
+    kind = docs.schema["key"].dataType.simpleString()
+    return docs.mapInArrow(run, f"share int, first long, n int, numbers binary, others binary, keys array<{kind}>, sizes array<long>")
+
+
+def opened(table: pa.Table, numbered: Numbered) -> Tokens:
+    """The tokens in a share's rows."""
+    size = pc.sum(table.column("n")).as_py()
+    held = Tokens(np.empty(size, np.int64), np.empty(size, bool), np.empty((3, size), np.uint32), np.empty((3, size), np.int64))
+    at = 0
+    for first, n, packed, others in zip(*(table.column(c) for c in ("first", "n", "numbers", "others"))):
+        n = n.as_py()
+        places = np.frombuffer(pa.decompress(packed.as_buffer(), 12 * n, "zstd"), np.uint8).reshape(4, 3, n).astype(np.uint32)
+        steps, *numbers = places[:, 0] | places[:, 1] << 8 | places[:, 2] << 16
+        now = slice(at, at + n)
+        held.row[now] = first.as_py() + np.cumsum(steps >> 1, dtype=np.int64)
+        held.taught[now] = steps & 1
+        held.numbers[:, now] = numbers
+        hashes = numbered.hashes[held.numbers[:, now]]
+        hashes[held.numbers[:, now] == 0] = np.frombuffer(others.as_buffer(), np.int64)
+        held.words[:, now] = hashes
+        at += n
+    return held
+
+
+def distinct_runs(held: Tokens) -> Runs:
+    """Count a share's runs and pairs in training texts."""
+    oldest, middle, last = held.words
+    context = joined(oldest, middle)
+    _, at, run_of = np.unique(joined(context, last), return_index=True, return_inverse=True)
+    n = np.bincount(run_of, held.taught, len(at)).astype(np.int64)
+    pair, pair_at, pair_of = np.unique(joined(middle[at], last[at]), return_index=True, return_inverse=True)
+    return Runs(run_of, context[at], n, pair_of, pair, np.bincount(pair_of, n, len(pair)).astype(np.int64), at[pair_at])
+
+
+def counts_between_shares(dealt: DataFrame, numbered: Numbered) -> DataFrame:
+    """Counts that no share knows alone: share, kind, key, the total over all shares, and ``once``, true in one share of each key.
+
+    Pairs also have their words.
+    """
+
+    def run(table):
+        held = opened(table, numbered)
+        runs = distinct_runs(held)
+        _, middle, last = held.words[:, runs.token]
+        spread = numbered.ways[held.numbers[1, runs.token]] > 1
+        rare = held.numbers[2, runs.token] == 0
+        word, which = np.unique(last[rare], return_inverse=True)
+        seen = [np.bincount(np.minimum(n, RELIABLE + 2), minlength=RELIABLE + 3)[1:RELIABLE + 2] for n in (runs.pair_n[~spread], runs.n)]
+        parts = [(WORD, word, np.bincount(which, runs.pair_n[rare], len(word))), (PAIR, runs.pair[spread], runs.pair_n[spread]),
+                 (PAIRS_SEEN, np.arange(1, RELIABLE + 2), seen[0]), (RUNS_SEEN, np.arange(1, RELIABLE + 2), seen[1])]
+        kinds = np.repeat(np.array([p[0] for p in parts], np.int32), [len(p[1]) for p in parts])
+        of_pair = lambda x: pa.concat_arrays([pa.nulls(len(word), pa.int64()), pa.array(x[spread]), pa.nulls(2 * RELIABLE + 2, pa.int64())])
+        return pa.table({"share": pa.array(np.full(len(kinds), table.column("share")[0].as_py(), np.int32)), "kind": kinds,
+                         "key": np.concatenate([p[1] for p in parts]).astype(np.int64), "n": np.concatenate([p[2] for p in parts]).astype(np.int64),
+                         "middle": of_pair(middle), "last": of_pair(last)})
 
-    return docs.mapInArrow(run, "gram long, context long, lower long, n long").groupBy("gram").agg(
-        F.min("context").alias("context"), F.min("lower").alias("lower"), F.sum("n").alias("n"))
+    found = dealt.select("share", "first", "n", "numbers", "others").groupBy("share").applyInArrow(
+        run, "share int, kind int, key long, n long, middle long, last long")
+    same = Window.partitionBy("kind", "key")
+    return found.select("share", "kind", "key", "middle", "last", F.sum("n").over(same).alias("total"),
+                        (F.col("share") == F.min("share").over(same)).alias("once"))
 
 
 def discounts(times: dict[int, int]) -> list[float]:
@@ -92,22 +255,31 @@ def discounts(times: dict[int, int]) -> list[float]:
     return out
 
 
-def with_order(counts: DataFrame, lower: DataFrame) -> DataFrame:
-    """Probabilities (gram, p, seen) of n-grams, from their counts and those of the next lower order.
+def kept_counts(n: np.ndarray, factors: list[float]) -> np.ndarray:
+    """Counts after their discount."""
+    return n * np.array([*factors, 1.0])[np.minimum(n, RELIABLE + 1)]
 
-    ``seen`` is the training count of the last word.
+
+def weights(total: np.ndarray, kept: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What contexts multiply discounted counts and the shorter runs' probabilities with.
+
+    ``covered`` is the shorter runs' probability of all words seen in the context.
     """
-    grams = materialize(counts.join(lower.select(F.col("gram").alias("lower"), F.col("p").alias("lower_p"), "seen"), "lower").drop("lower"))
-    times = dict(grams.where(F.col("n").between(1, RELIABLE + 1)).groupBy("n").agg(F.count("*")).collect())
-    factor = F.coalesce(F.get(F.array(*map(F.lit, discounts(times))), F.col("n").cast("int")), F.lit(1.0))
-    contexts = grams.where("n > 0").groupBy("context").agg(
-        F.sum("n").alias("total"), F.sum(factor * F.col("n")).alias("kept"), F.sum("lower_p").alias("covered"))
+    some = np.maximum(total, 1)
     # Where nothing was discounted, half an occurrence is left for other words.
-    kept = F.least(F.col("kept"), F.col("total") - 0.5)
-    contexts = contexts.select("context", (kept / F.col("kept") / F.col("total")).alias("scale"),
-                               ((1 - kept / F.col("total")) / (1 - F.col("covered"))).alias("backoff"))
-    return grams.join(contexts, "context", "left").select("gram", F.when(F.col("n") > 0, factor * F.col("n") * F.col("scale")).otherwise(
-        F.coalesce("backoff", F.lit(1.0)) * F.col("lower_p")).alias("p"), "seen")
+    left = np.minimum(kept, total - 0.5)
+    return np.where(total > 0, left / np.where(total > 0, kept, 1) / some, 0), np.where(total > 0, (1 - left / some) / (1 - covered), 1)
+
+
+def probabilities(n: np.ndarray, kept: np.ndarray, lower: np.ndarray, scale: np.ndarray, backoff: np.ndarray) -> np.ndarray:
+    return np.where(n > 0, kept * scale, backoff * lower)
+
+
+def context_weights(context: np.ndarray, n: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of each run's context, all of whose runs are here."""
+    _, of = np.unique(context, return_inverse=True)
+    scale, backoff = weights(*(np.bincount(of, x) for x in (n, kept, lower * (n > 0))))
+    return scale[of], backoff[of]
 
 
 def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -118,34 +290,76 @@ def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc
     log10 probability of the text.  A null or empty text is its end token;
     repeated rows are learnt and scored once each; other columns are not read.
     """
-    texts = docs.select(training.alias("taught"), F.col(text).alias("text"))
-    single = materialize(ngram_counts(texts, 1).select("gram", "n"))
-    totals = single.agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("types"), F.count_if(F.col("n") == 1).alias("once")).first()
+    single = keep(word_counts(docs.select(training.alias("taught"), F.col(text).alias("text"))))
+    totals = single.agg(F.sum("n").alias("n"), F.sum("times").alias("times"), F.count_if(F.col("n") > 0).alias("types"),
+                        F.count_if(F.col("n") == 1).alias("once")).first()
     n, types = totals.n or 0, totals.types
     # Words seen once stand for those never seen.
     unknown = min(0.5, max(totals.once, 1) / (n + 1)) if n else 1.0
-    scored = single.select("gram", F.when(F.col("n") > 0, F.col("n") * ((1 - unknown) / max(n, 1))).otherwise(unknown).alias("p"),
-                           F.col("n").alias("seen"))
-    for order in range(2, ORDER + 1):
-        scored = with_order(ngram_counts(texts, order), scored)
+    numbered = number_words(single, totals.times or 0)
+    shares = ceil((totals.times or 1) / SHARE_TOKENS)
+    # A task takes several shares of a large corpus, so that it adds up more of each document.
+    dealt = keep(deal(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), training.alias("taught"),
+                                  F.col(text).alias("text")), numbered, shares).repartition(ceil(4 * sqrt(shares)), "share"))
+    between = keep(counts_between_shares(dealt, numbered))
+    once = between.where("once")
+    seen = {kind: {} for kind in (PAIRS_SEEN, RUNS_SEEN)}
+    spread_pairs = once.where(F.col("kind") == PAIR)
+    for r in once.where(F.col("kind") > PAIR).select("kind", "key", "total").collect():
+        seen[r.kind][r.key] = r.total
+    for r in spread_pairs.where(F.col("total").between(1, RELIABLE + 1)).groupBy("total").count().collect():
+        seen[PAIRS_SEEN][r.total] = seen[PAIRS_SEEN].get(r.total, 0) + r["count"]
+    pair_factors, run_factors = discounts(seen[PAIRS_SEEN]), discounts(seen[RUNS_SEEN])
 
-    def run(batches):
-        for batch in batches:
-            for row, data, bounds in text_slices(batch.column(2)):
-                found, first = tokens(data, bounds)
-                gram, owner = ngrams(found, first, ORDER)[0], np.repeat(np.arange(len(first) - 1), np.diff(first))
-                # Each document's distinct n-grams.
-                _, at, times = np.unique(mix(gram.view(np.uint64) + mix(owner.astype(np.uint64))), return_index=True, return_counts=True)
-                rows = pa.array(row + owner[at])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(gram[at]), pa.array(times)], ["row", "key", "gram", "times"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    held = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        run, f"row long, key {kind}, gram long, times long")
-    base = F.log10((F.col("seen") + BASE_EXTRA) / (n + BASE_EXTRA * (types + 1)))
-    known = scored.select("gram", F.log10("p").alias("score"), base.alias("base"), (F.col("seen") > 0).cast("long").alias("known"))
-    total = lambda c: F.sum(F.col("times") * F.col(c))
-    return held.join(known, "gram").groupBy("row", "key").agg(
-        F.sum("times").alias("n_tokens"), total("known").alias("n_known"), total("base").alias("base_score"), total("score").alias("score")).select(
-        F.col("key").alias(key), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
+    factor = F.coalesce(F.get(F.array(*map(F.lit, pair_factors)), F.least("total", F.lit(RELIABLE + 1)).cast("int")), F.lit(1.0))
+    single_p = F.when(F.col("n") > 0, F.col("n") * ((1 - unknown) / max(n, 1))).otherwise(unknown)
+    spread = spread_pairs.where("total > 0").join(single.select(F.col("word").alias("last"), single_p.alias("p")), "last").groupBy("middle").agg(
+        F.sum("total").alias("total"), F.sum(factor * F.col("total")).alias("kept"), F.sum("p").alias("covered")).orderBy("middle").toArrow()
+    single.unpersist()
+    spread_words = spread.column("middle").to_numpy()
+    spread_weights = weights(*(spread.column(c).to_numpy() for c in ("total", "kept", "covered")))
+
+    def run(table, answers):
+        held = opened(table, numbered)
+        runs = distinct_runs(held)
+        totals = {}
+        for kind in (WORD, PAIR):
+            own = answers.filter(pc.equal(answers.column("kind"), kind)).sort_by("key")
+            totals[kind] = own.column("key").to_numpy(), own.column("total").to_numpy()
+        look = lambda kind, keys: totals[kind][1][np.searchsorted(totals[kind][0], keys)]
+        _, middle, last = held.words[:, runs.token]
+        _, middle_number, number = held.numbers[:, runs.token]
+        taught = numbered.taught[number]
+        taught[number == 0] = look(WORD, last[number == 0])
+        word_p = np.where(taught > 0, taught * ((1 - unknown) / max(n, 1)), unknown)
+        spread = numbered.ways[middle_number] > 1
+        runs.pair_n[spread] = look(PAIR, runs.pair[spread])
+        kept = kept_counts(runs.pair_n, pair_factors)
+        scale, backoff = context_weights(middle, runs.pair_n, kept, word_p)
+        if spread.any():
+            at = np.minimum(np.searchsorted(spread_words, middle[spread]), max(len(spread_words) - 1, 0))
+            known = spread_words[at] == middle[spread] if len(spread_words) else np.zeros(len(at), bool)
+            for own, given, none in ((scale, spread_weights[0], 0), (backoff, spread_weights[1], 1)):
+                own[spread] = np.where(known, given[at], none) if len(spread_words) else none
+        pair_p = probabilities(runs.pair_n, kept, word_p, scale, backoff)[runs.pair_of]
+        kept = kept_counts(runs.n, run_factors)
+        run_p = probabilities(runs.n, kept, pair_p, *context_weights(runs.context, runs.n, kept, pair_p))
+        base = np.log10((taught + BASE_EXTRA) / (n + BASE_EXTRA * (types + 1)))[runs.pair_of]
+        starts = np.flatnonzero(np.diff(held.row, prepend=-1))
+        per_text = lambda x: np.add.reduceat(x[runs.run_of], starts)
+        return pa.table({"row": held.row[starts], "n_known": per_text((taught > 0)[runs.pair_of].astype(np.int64)),
+                         "base_score": per_text(base), "score": per_text(np.log10(run_p))})
+
+    asked = between.where(F.col("kind") <= PAIR).select("share", "kind", "key", "total")
+    sums = dealt.select("share", "first", "n", "numbers", "others").groupBy("share").cogroup(asked.groupBy("share")).applyInArrow(
+        run, "row long, n_known long, base_score double, score double").groupBy("row").agg(
+        *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")))
+    texts = dealt.select("first", F.posexplode(F.arrays_zip("keys", "sizes")).alias("place", "held")).select(
+        (F.col("first") + F.col("place")).alias("row"), F.col("held.keys").alias(key), F.col("held.sizes").alias("n_tokens"))
+    scored = keep(texts.join(sums, "row").select(
+        key, "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"))
+    # With the few numbers of each text at hand, the dealt tokens need no memory any more.
+    scored.count()
+    dealt.unpersist()
+    between.unpersist()
+    return scored

@@ -4,12 +4,17 @@ import random
 from collections import Counter
 from math import isclose, log10
 
+import pytest
 from pyspark.sql import functions as F
 
 from lectern.llm import katz
 
 
-def test_scores_equal_the_formulas(spark):
+@pytest.mark.parametrize("share_tokens, numbered", [(katz.SHARE_TOKENS, katz.NUMBERED), (500, 40), (500, 0)])
+def test_scores_equal_the_formulas(spark, monkeypatch, share_tokens, numbered):
+    # With small shares, frequent middle words have several; with few numbers, most words travel as hashes.
+    monkeypatch.setattr(katz, "SHARE_TOKENS", share_tokens)
+    monkeypatch.setattr(katz, "NUMBERED", numbered)
     draw = random.Random(8)
     # More distinct words than any fixed list of frequent ones would hold.
     vocabulary = [f"w{i}" for i in range(3000)]
@@ -52,3 +57,13 @@ def test_scores_equal_the_formulas(spark):
         row = ["</s>", "</s>", *texts[i], "</s>"]
         assert isclose(got[i].score, sum(log10(p(tuple(row[j - 2:j + 1]))) for j in range(2, len(row))), rel_tol=1e-9)
         assert got[i].n_known == sum((w,) in counts[1] for w in row[2:])
+
+
+def test_tokens_travel_in_few_bytes(spark):
+    draw = random.Random(3)
+    docs = spark.createDataFrame([(i, i, True, " ".join(f"w{int(draw.paretovariate(0.8))}" for _ in range(500))) for i in range(200)],
+                                 "row long, key long, taught boolean, text string").coalesce(1)
+    single = katz.word_counts(docs.select("taught", "text"))
+    dealt = katz.deal(docs, katz.number_words(single, 200 * 501), 4)
+    got = dealt.agg(F.sum("n").alias("n"), F.sum(F.octet_length("numbers") + F.octet_length("others")).alias("bytes")).first()
+    assert got.n == 200 * 501 and got.bytes < 8 * got.n
