@@ -33,8 +33,6 @@ BASE_EXTRA = 0.1
 END = int(mix(np.array([2], np.uint64)).view(np.int64)[0])
 # Tokens that one share holds on average, and that are dealt out at once.
 SHARE_TOKENS = 1 << 19
-# Bytes of text whose words are hashed at once.
-HASHED_BYTES = 1 << 19
 # Frequent words that have a number, at most.
 NUMBERED = 1 << 19
 # Runs with one middle word stay in one share up to this part of all tokens, and up to this many.
@@ -96,7 +94,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             taught = batch.column(0).fill_null(False).to_numpy(zero_copy_only=False)
-            for row, data, bounds in text_slices(batch.column(1), HASHED_BYTES):
+            for row, data, bounds in text_slices(batch.column(1)):
                 found, first = tokens(data, bounds)
                 word, which, times = np.unique(found, return_inverse=True, return_counts=True)
                 n = np.bincount(which, np.repeat(taught[row:row + len(first) - 1], np.diff(first)), len(word))
@@ -165,7 +163,7 @@ def deal(docs: DataFrame, numbered: Numbered, shares: int) -> DataFrame:
         held, size = [], 0
         for batch in batches:
             taught = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
-            for row, data, bounds in text_slices(batch.column(3), HASHED_BYTES):
+            for row, data, bounds in text_slices(batch.column(3)):
                 found, first = tokens(data, bounds)
                 end = row + len(first) - 1
                 held.append((found, np.diff(first), taught[row:end], batch.column(0)[row].as_py(), batch.column(1)[row:end]))

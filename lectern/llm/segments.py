@@ -1,6 +1,6 @@
 """Vectorised word and pre-token boundaries over Arrow batches of whole texts.
 
-A batch is handled in slices of a few megabytes, cut between texts, so memory
+A batch is handled in slices of half a megabyte, cut between texts, so memory
 stays bounded however many rows a batch holds; one very long text is a slice
 of its own.
 """
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 WORD_SPACE = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 # Suffixes that the byte-level pre-tokenizer keeps together with their apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
