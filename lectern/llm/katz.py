@@ -8,7 +8,8 @@ in proportion to the model of the next shorter runs.
 Each token travels once, with the two words before it, to the share of the
 corpus that holds its middle word.  All runs with that middle word, and so all
 pairs that begin with it, meet there and can be counted and scored in place; only
-the sums of each document travel on.  A very frequent middle word has several
+the sums of each document travel on, in one row for each share and block of
+documents.  A very frequent middle word has several
 shares, by the word before it, and the counts of its pairs are added up between
 them.  Frequent words travel as short numbers, all others as their hash.
 """
@@ -126,8 +127,11 @@ def deal(docs: DataFrame, numbered: Numbered, shares: int) -> DataFrame:
     A row holds the tokens that one share gets from a block of texts: their
     number n, the numbers of their words, and the hashes of words that have none.
     ``first`` is the first text's row.  The first share of each block also gets
-    the keys and sizes of its texts.
+    the keys and sizes of its texts, and what their words with a number add to
+    ``known`` (words seen in training) and ``logs`` (of the single words' counts).
     """
+    log_of = single_logs(numbered.taught)
+    log_of[0] = 0
     order = np.argsort(numbered.hashes)
     ordered = numbered.hashes[order]
 
@@ -154,10 +158,12 @@ def deal(docs: DataFrame, numbered: Numbered, shares: int) -> DataFrame:
             counts.append(len(at))
         ends = pa.array([0] + [len(sizes)] * len(used), pa.int32())
         keys = pa.concat_arrays([x[4] for x in held])
+        known, logs = (np.add.reduceat(x[number], np.cumsum(sizes) - sizes) for x in ((numbered.taught > 0).astype(np.int64), log_of))
         return pa.RecordBatch.from_arrays(
             [pa.array(used.astype(np.int32)), pa.array([held[0][3]] * len(used), pa.int64()), pa.array(counts, pa.int32()), pa.array(packed, pa.binary()),
-             pa.array(others, pa.binary()), pa.ListArray.from_arrays(ends, keys), pa.ListArray.from_arrays(ends, pa.array(sizes, pa.int64()))],
-            ["share", "first", "n", "numbers", "others", "keys", "sizes"])
+             pa.array(others, pa.binary()), pa.ListArray.from_arrays(ends, keys),
+             *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in (sizes.astype(np.int64), known, logs))],
+            ["share", "first", "n", "numbers", "others", "keys", "sizes", "known", "logs"])
 
     def run(batches):
         held, size = [], 0
@@ -175,7 +181,8 @@ def deal(docs: DataFrame, numbered: Numbered, shares: int) -> DataFrame:
             yield block(held)
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(run, f"share int, first long, n int, numbers binary, others binary, keys array<{kind}>, sizes array<long>")
+    return docs.mapInArrow(run, f"share int, first long, n int, numbers binary, others binary, keys array<{kind}>, "
+                           "sizes array<long>, known array<long>, logs array<double>")
 
 
 def opened(table: pa.Table, numbered: Numbered) -> Tokens:
@@ -280,6 +287,36 @@ def context_weights(context: np.ndarray, n: np.ndarray, kept: np.ndarray, lower:
     return scale[of], backoff[of]
 
 
+def single_logs(taught: np.ndarray) -> np.ndarray:
+    return np.log10(taught + BASE_EXTRA)
+
+
+def packed_sums(table: pa.Table, row: np.ndarray, at: np.ndarray, values: list[np.ndarray]) -> tuple[list[bytes], list[bytes]]:
+    """Sums over each text of what its tokens ``at`` have, packed for every row of a share's table.
+
+    The first list has the steps from text to text, in as few bytes as they need, the second the sums.
+    """
+    starts = np.flatnonzero(np.diff(row[at], prepend=-1))
+    texts, sums = row[at[starts]], np.array([np.add.reduceat(x, starts) if len(starts) else x for x in values], np.float64)
+    edges = np.searchsorted(at[starts], np.append(0, np.cumsum(table.column("n").to_numpy())))
+    steps = []
+    for first, begin, end in zip(table.column("first").to_numpy(), edges, edges[1:]):
+        apart = np.diff(texts[begin:end], prepend=first)
+        steps.append(apart.astype(np.min_scalar_type(apart.max(initial=0))).tobytes())
+    return steps, [sums[:, begin:end].tobytes() for begin, end in zip(edges, edges[1:])]
+
+
+def added_up(steps: pa.ChunkedArray, sums: pa.ChunkedArray, kinds: int, size: int) -> np.ndarray:
+    """The totals of a block's texts, a row for each kind of value, from what :func:`packed_sums` made of it in all shares."""
+    total = np.zeros((kinds, size))
+    for apart, values in zip(steps, sums):
+        values = np.frombuffer(values.as_buffer(), np.float64).reshape(kinds, -1)
+        if values.size:
+            apart = apart.as_buffer()
+            total[:, np.cumsum(np.frombuffer(apart, f"u{apart.size // values.shape[1]}"), dtype=np.int64)] += values
+    return total
+
+
 def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Learn from the documents where ``training`` holds and score all.
 
@@ -342,20 +379,28 @@ def score(docs: DataFrame, training: Column, text: str = "text", key: str = "doc
         pair_p = probabilities(runs.pair_n, kept, word_p, scale, backoff)[runs.pair_of]
         kept = kept_counts(runs.n, run_factors)
         run_p = probabilities(runs.n, kept, pair_p, *context_weights(runs.context, runs.n, kept, pair_p))
-        base = np.log10((taught + BASE_EXTRA) / (n + BASE_EXTRA * (types + 1)))[runs.pair_of]
-        starts = np.flatnonzero(np.diff(held.row, prepend=-1))
-        per_text = lambda x: np.add.reduceat(x[runs.run_of], starts)
-        return pa.table({"row": held.row[starts], "n_known": per_text((taught > 0)[runs.pair_of].astype(np.int64)),
-                         "base_score": per_text(base), "score": per_text(np.log10(run_p))})
+        texts, scores = packed_sums(table, held.row, np.arange(len(held.row)), [np.log10(run_p)[runs.run_of]])
+        rare = np.flatnonzero(held.numbers[2] == 0)
+        seen = taught[runs.pair_of[runs.run_of[rare]]]
+        rare_texts, rare_sums = packed_sums(table, held.row, rare, [seen > 0, single_logs(seen)])
+        return pa.table({"first": table.column("first"), "texts": pa.array(texts, pa.binary()), "scores": pa.array(scores, pa.binary()),
+                         "rare_texts": pa.array(rare_texts, pa.binary()), "rare_sums": pa.array(rare_sums, pa.binary())})
+
+    def total(block, sums):
+        sizes, known, logs = (pc.list_flatten(block.column(c)).to_numpy() for c in ("sizes", "known", "logs"))
+        rare_known, rare_logs = added_up(sums.column("rare_texts"), sums.column("rare_sums"), 2, len(sizes))
+        return pa.table({key: pc.list_flatten(block.column("keys")), "n_tokens": sizes, "n_known": known + rare_known.astype(np.int64),
+                         "train_tokens": np.full(len(sizes), n, np.int64),
+                         "base_score": logs + rare_logs - sizes * np.log10(n + BASE_EXTRA * (types + 1)),
+                         "score": added_up(sums.column("texts"), sums.column("scores"), 1, len(sizes))[0]})
 
     asked = between.where(F.col("kind") <= PAIR).select("share", "kind", "key", "total")
     sums = dealt.select("share", "first", "n", "numbers", "others").groupBy("share").cogroup(asked.groupBy("share")).applyInArrow(
-        run, "row long, n_known long, base_score double, score double").groupBy("row").agg(
-        *(F.sum(c).alias(c) for c in ("n_known", "base_score", "score")))
-    texts = dealt.select("first", F.posexplode(F.arrays_zip("keys", "sizes")).alias("place", "held")).select(
-        (F.col("first") + F.col("place")).alias("row"), F.col("held.keys").alias(key), F.col("held.sizes").alias("n_tokens"))
-    scored = keep(texts.join(sums, "row").select(
-        key, "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"))
+        run, "first long, texts binary, scores binary, rare_texts binary, rare_sums binary")
+    # Each block of texts is added up by itself, so no row is made for a text in every share that has one of its words.
+    blocks = dealt.where(F.size("keys") > 0).select("first", "keys", "sizes", "known", "logs")
+    scored = keep(blocks.groupBy("first").cogroup(sums.groupBy("first")).applyInArrow(
+        total, f"`{key}` {docs.schema[key].dataType.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
     # With the few numbers of each text at hand, the dealt tokens need no memory any more.
     scored.count()
     dealt.unpersist()

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from math import isclose, log10
+from math import ceil, isclose, log10
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,3 +67,18 @@ def test_tokens_travel_in_few_bytes(spark):
     dealt = katz.deal(docs, katz.number_words(single, 200 * 501), 4)
     got = dealt.agg(F.sum("n").alias("n"), F.sum(F.octet_length("numbers") + F.octet_length("others")).alias("bytes")).first()
     assert got.n == 200 * 501 and got.bytes < 8 * got.n
+
+
+def test_shares_return_few_rows(spark, monkeypatch):
+    # Every share has words of nearly every text; what it returns must not be a row for each of them.
+    monkeypatch.setattr(katz, "SHARE_TOKENS", 2000)
+    made = []
+    cogroup = type(spark.range(1).groupBy("id").cogroup(spark.range(1).groupBy("id")))
+    plain = cogroup.applyInArrow
+    monkeypatch.setattr(cogroup, "applyInArrow", lambda self, *rest: made.append(plain(self, *rest)) or made[-1])
+    draw = random.Random(4)
+    docs = spark.createDataFrame([(i, " ".join(f"w{draw.randrange(500)}" for _ in range(100))) for i in range(400)],
+                                 "doc_id long, text string").coalesce(1)
+    assert katz.score(docs, F.lit(True)).count() == 400
+    shares = ceil(400 * 101 / 2000)
+    assert made[0].count() <= shares * (shares + 1) < 2 * 400
