@@ -88,6 +88,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, "right")) - 1)
         yield row, data[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row]
         row = end
+    # Arrow keeps the memory of earlier batches, and a Python worker outlives its tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def words(data: np.ndarray, bounds: np.ndarray) -> Segments:
